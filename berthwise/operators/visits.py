@@ -30,7 +30,9 @@ def vessel_port_visits(clean: DataFrame, zones: DataFrame) -> DataFrame:
             F.lit(0)
         ),
     )
-    runs = running_count(starts, "vessel_id", "time", list(VISIT_ORDER), "_start", "_run")
+    # Identical pings tie on the whole order; putting the run start first among
+    # them keeps every copy in the run it starts.
+    runs = running_count(starts, "vessel_id", "time", [*VISIT_ORDER, F.desc("_start")], "_start", "_run")
     visits = (
         runs.where(F.col("port_id") != F.lit(SEA))
         .groupBy("vessel_id", "_run")

@@ -29,10 +29,15 @@ def shared_work_dir(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
+STORE_DIR_CONF = "berthwise.store.dir"
+
+
 def default_store_root(spark: SparkSession, inputs_dir: str) -> str:
-    """A store folder per input folder, under the shared work folder."""
+    """A store folder per input folder, under ``berthwise.store.dir`` when the session sets it,
+    else under the shared work folder."""
     digest = hashlib.sha1(inputs_dir.rstrip("/").encode()).hexdigest()[:12]
-    return f"{shared_work_dir(spark)}/berthwise-store/{digest}"
+    base = spark.conf.get(STORE_DIR_CONF, None) or f"{shared_work_dir(spark)}/berthwise-store"
+    return f"{base.rstrip('/')}/{digest}"
 
 
 class TableStore:

@@ -105,11 +105,12 @@ class RiskPipeline:
         self._build(stage)
         return self.stage_table(stage)
 
-    def run(self) -> DataFrame:
-        """Run every stage in order, replacing every stored table; returns the stored report."""
-        for s in STAGES:
+    def run(self, until: str = STAGES[-1]) -> DataFrame:
+        """Run the stages in order up to ``until`` (all by default), replacing every stored
+        table they write; returns the last stage's stored table."""
+        for s in STAGES[: STAGES.index(until) + 1]:
             self._build(s)
-        return self.store.read("report")
+        return self.stage_table(until)
 
     def stage_table(self, stage: str) -> DataFrame:
         name = {

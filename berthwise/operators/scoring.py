@@ -143,30 +143,28 @@ def temporal_risk(
     and carried forward. At a non-NULL row, rows older than ``ewma_frame(decay)``
     weigh less than 1e-20 of the newest one, so the bounded frame is exact to
     double precision and never overflows.
+
+    Each non-NULL row sends its weighted value to the ``frame + 1`` positions
+    it contributes to; one grouped sum per position gives both sums. All of it
+    is hash-partitioned native aggregation.
     """
     if not 0.0 <= decay < 1.0:
         raise ValueError("decay must be in [0, 1)")
     frame = ewma_frame(decay)
     w = Window.partitionBy(key).orderBy(order)
     x = F.col(value)
-    x = F.when(~F.isnan(x), x)
     indexed = df.withColumn("_t", F.row_number().over(w))
-    recent = F.collect_list(F.when(x.isNotNull(), F.struct(F.col("_t").alias("i"), x.alias("x")))).over(
-        w.rowsBetween(-frame, 0)
+    terms = indexed.where(x.isNotNull() & ~F.isnan(x)).select(
+        key, "_t", x.alias("_x"), F.explode(F.sequence(F.lit(0), F.lit(frame))).alias("_k")
     )
-    d = F.lit(float(decay))
-    sums = F.aggregate(
-        recent,
-        F.struct(F.lit(0.0).alias("num"), F.lit(0.0).alias("den")),
-        lambda acc, e: F.struct(
-            (acc["num"] + F.pow(d, F.col("_t") - e["i"]) * e["x"]).alias("num"),
-            (acc["den"] + F.pow(d, F.col("_t") - e["i"])).alias("den"),
-        ),
+    weight = F.pow(F.lit(float(decay)), F.col("_k"))
+    sums = terms.groupBy(key, (F.col("_t") + F.col("_k")).alias("_t")).agg(
+        F.sum(weight * F.col("_x")).alias("_num"), F.sum(weight).alias("_den")
     )
-    at_value = F.when(x.isNotNull(), sums["num"] / sums["den"])
-    step = indexed.withColumn("_y", at_value)
+    joined = indexed.join(sums, [key, "_t"], "left")
+    at_value = F.when(x.isNotNull() & ~F.isnan(x), F.col("_num") / F.col("_den"))
     carried = F.last("_y", ignorenulls=True).over(w.rowsBetween(Window.unboundedPreceding, 0))
-    return step.withColumn(out, carried).drop("_t", "_y")
+    return joined.withColumn("_y", at_value).withColumn(out, carried).drop("_t", "_y", "_num", "_den")
 
 
 def scored_rows(

@@ -18,24 +18,33 @@ from pyspark.sql import functions as F
 
 
 def previous_values(
-    df: DataFrame, key: str, bucket: str, order: Sequence[str], values: Sequence[str], prefix: str = "prev_"
+    df: DataFrame, key: str, bucket: str, order: Sequence, values: Sequence[str], prefix: str = "prev_"
 ) -> DataFrame:
     """Add ``prefix + v`` holding each value of the previous row in the ``(key, order)`` sequence.
 
     ``bucket`` must be monotone in ``order`` (for example the hour of the
-    timestamp the order starts with). The first row of a key gets NULL.
+    timestamp the order starts with) and every value must be fixed by the
+    order (ties on the whole order carry equal values). The first row of a key
+    gets NULL. One window pass per ``(key, bucket)`` yields the in-bucket lag
+    and each bucket's last values; the bucket's first row takes the previous
+    bucket's last values from a summary with one row per bucket.
     """
     w_in = Window.partitionBy(key, bucket).orderBy(*order)
+    w_all = w_in.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     inner = df.withColumns(
-        {"_first": F.row_number().over(w_in) == 1, **{f"_lag_{v}": F.lag(v).over(w_in) for v in values}}
+        {
+            "_first": F.row_number().over(w_in) == 1,
+            **{f"_lag_{v}": F.lag(v).over(w_in) for v in values},
+            "_last": F.struct(*[F.last(v).over(w_all).alias(v) for v in values]),
+        }
     )
     last = (
-        df.groupBy(key, bucket)
-        .agg(F.max(F.struct(*dict.fromkeys([*order, *values]))).alias("_last"))
+        inner.where(F.col("_first"))
+        .select(key, bucket, "_last")
         .withColumn("_pb", F.lag("_last").over(Window.partitionBy(key).orderBy(bucket)))
         .select(key, bucket, "_pb")
     )
-    joined = inner.join(last, [key, bucket], "inner")
+    joined = inner.drop("_last").join(last, [key, bucket], "inner")
     out = joined.withColumns(
         {f"{prefix}{v}": F.when(F.col("_first"), F.col("_pb")[v]).otherwise(F.col(f"_lag_{v}")) for v in values}
     )

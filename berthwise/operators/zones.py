@@ -49,7 +49,13 @@ def zone_pieces(zones: DataFrame) -> DataFrame:
 
 
 def zone_cells(zones: DataFrame) -> DataFrame:
-    """Zone pieces keyed by every whole degree ``cell`` they touch."""
+    """Zone pieces keyed by every whole degree ``cell`` they touch (the zone index).
+
+    An index passed in again is returned as it is, so callers that label many
+    tables can build it once.
+    """
+    if "cell" in zones.columns:
+        return zones
     return zone_pieces(zones).select(
         F.explode(F.sequence(F.floor("lo"), F.floor("hi"))).alias("cell"), "lo", "hi", "closed", "port_id"
     )
@@ -65,9 +71,10 @@ def assign_port(
 ) -> DataFrame:
     """Label each ping with the zone its latitude falls in, else ``default``.
 
-    Both band edges are inclusive. Row count is preserved. The piece table grows
-    with the zone count only; it is broadcast after a size check and joined by
-    a shuffle (with adaptive skew handling) beyond that.
+    ``zones`` is the zone table or an index from :func:`zone_cells`. Both band
+    edges are inclusive. Row count is preserved. The index grows with the zone
+    count only; it is broadcast after a size check and joined by a shuffle
+    (with adaptive skew handling) beyond that.
     """
     cells = broadcast_if_small(zone_cells(zones), max_broadcast_rows)
     lat = F.col(latitude)

@@ -57,11 +57,24 @@ class Inputs:
     sea_routes: DataFrame
 
 
+def spread_scan(df: DataFrame) -> DataFrame:
+    """Spread a scan that arrives in fewer splits than the session has cores.
+
+    A large input comes in many files and row groups and is left alone; a small
+    one stored as a single row group would otherwise run every narrow step
+    (time parsing, JSON parsing, zone labelling) in one task.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def load_inputs(spark: SparkSession, base_dir: str) -> Inputs:
     """Read ``position_reports``, ``weather_responses``, ``port_zones`` and ``sea_routes`` under ``base_dir``."""
     return Inputs(
-        positions=read_table(spark, base_dir, "position_reports", schemas.POSITION_REPORTS),
-        weather_responses=read_table(spark, base_dir, "weather_responses", schemas.WEATHER_RESPONSES),
+        positions=spread_scan(read_table(spark, base_dir, "position_reports", schemas.POSITION_REPORTS)),
+        weather_responses=spread_scan(read_table(spark, base_dir, "weather_responses", schemas.WEATHER_RESPONSES)),
         port_zones=read_table(spark, base_dir, "port_zones", schemas.PORT_ZONES),
         sea_routes=read_table(spark, base_dir, "sea_routes", schemas.SEA_ROUTES),
     )
@@ -152,6 +165,15 @@ class RiskPipeline:
         self.store.write("report", report)
 
     # ----------------------------------------------------------------- stored tables and views
+    @property
+    def zone_index(self) -> DataFrame:
+        """The zone index (disjoint latitude pieces by degree cell), built once and checkpointed."""
+        index = getattr(self, "_zone_index", None)
+        if index is None:
+            index = zones.zone_cells(self.inputs.port_zones).checkpoint()
+            self._zone_index = index
+        return index
+
     def table(self, stage: str) -> DataFrame:
         """The stored table of ``stage``, built first if needed."""
         self.ensure(stage)
@@ -175,7 +197,7 @@ class RiskPipeline:
 
     def zoned(self) -> DataFrame:
         """Clean pings inside a port zone (a view over the stored clean pings)."""
-        return zones.zone_pings(self.clean(), self.inputs.port_zones)
+        return zones.zone_pings(self.clean(), self.zone_index)
 
     def dwell(self) -> DataFrame:
         """Zoned pings with weather, stationary flag and dwell time (a view)."""

@@ -58,7 +58,7 @@ def zone_pings(spark: SparkSession, inputs_dir: str) -> DataFrame:
 def zone_ping_counts(spark: SparkSession, inputs_dir: str) -> DataFrame:
     """Clean pings per zone label, at-sea pings included."""
     pipe = pipeline_for(spark, inputs_dir)
-    return zones.zone_ping_counts(pipe.clean(), pipe.inputs.port_zones)
+    return zones.zone_ping_counts(pipe.clean(), pipe.zone_index)
 
 
 def vessel_ping_gaps(spark: SparkSession, inputs_dir: str) -> DataFrame:
@@ -77,13 +77,13 @@ def dwell_pings(spark: SparkSession, inputs_dir: str) -> DataFrame:
 def vessel_activity_summary(spark: SparkSession, inputs_dir: str) -> DataFrame:
     """Per vessel: pings, in-port pings, first and last seen, ports visited."""
     pipe = pipeline_for(spark, inputs_dir)
-    return visits.vessel_activity_summary(pipe.clean(), pipe.inputs.port_zones)
+    return visits.vessel_activity_summary(pipe.clean(), pipe.zone_index)
 
 
 def vessel_port_visits(spark: SparkSession, inputs_dir: str) -> DataFrame:
     """Each vessel's track cut into port visits."""
     pipe = pipeline_for(spark, inputs_dir)
-    return visits.vessel_port_visits(pipe.clean(), pipe.inputs.port_zones)
+    return visits.vessel_port_visits(pipe.clean(), pipe.zone_index)
 
 
 def port_transitions(spark: SparkSession, inputs_dir: str) -> DataFrame:

@@ -96,9 +96,10 @@ def test_stream_order_within_batches_is_by_time(spark, report):
     assert list(alerts["time"]) == sorted(alerts["time"])
 
 
-def test_trend_pandas_rolling(spark, report):
-    pdf = report.sort_values(["time", "port_id"])
+def test_trend_pandas_rolling(spark):
+    stored = queries.port_risk_report(spark, data_dir("sf0.01"))
+    pdf = stored.toPandas().sort_values(["time", "port_id"])
     expected = pdf["temporal_risk"].rolling(window=5, min_periods=1).mean().to_numpy()
-    got = reporting.smoothed_signal(spark.createDataFrame(pdf)).toPandas().sort_values(["time", "port_id"])
+    got = reporting.smoothed_signal(stored).toPandas().sort_values(["time", "port_id"])
+    assert isinstance(got, pd.DataFrame) and len(got) == len(pdf)
     np.testing.assert_allclose(got["smoothed_signal"].to_numpy(), expected, rtol=1e-9, atol=1e-12, equal_nan=True)
-    assert isinstance(pdf, pd.DataFrame)

@@ -113,3 +113,20 @@ def vessel_activity_summary(clean: DataFrame, zones: DataFrame) -> DataFrame:
         F.max("timestamp").alias("last_seen"),
         F.countDistinct(F.when(in_port, F.col("port_id"))).alias("ports_visited"),
     )
+
+
+def port_turnaround_times(visits: DataFrame, quantiles: tuple[float, ...] = (0.5, 0.9), accuracy: int = 10_000) -> DataFrame:
+    """Per port: number of visits, mean visit duration and sketch quantiles of it (hours).
+
+    Durations come from :func:`vessel_port_visits`; a single-ping visit lasts 0 hours.
+    """
+    names = [f"p{int(round(q * 100))}_hours" for q in quantiles]
+    return (
+        visits.groupBy("port_id")
+        .agg(
+            F.count(F.lit(1)).alias("visits"),
+            F.avg("duration_hours").alias("mean_hours"),
+            F.percentile_approx("duration_hours", list(quantiles), accuracy).alias("_q"),
+        )
+        .select("port_id", "visits", "mean_hours", *[F.col("_q")[i].alias(n) for i, n in enumerate(names)])
+    )

@@ -125,6 +125,12 @@ class RiskPipeline:
             self._build(s)
         return self.stage_table(until)
 
+    def rescore(self) -> DataFrame:
+        """Rebuild graph risk and the report from the stored features; returns the stored report."""
+        self._build("port_graph_risk")
+        self._build("port_risk_report")
+        return self.store.read("report")
+
     def stage_table(self, stage: str) -> DataFrame:
         name = {
             "clean_positions": "clean_positions",

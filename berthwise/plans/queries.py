@@ -97,6 +97,11 @@ def route_usage(spark: SparkSession, inputs_dir: str) -> DataFrame:
     return visits.route_usage(pipe.inputs.sea_routes, port_transitions(spark, inputs_dir))
 
 
+def port_turnaround_times(spark: SparkSession, inputs_dir: str) -> DataFrame:
+    """Per port, number of visits and their mean and typical durations."""
+    return visits.port_turnaround_times(vessel_port_visits(spark, inputs_dir))
+
+
 # ---------------------------------------------------------------- weather
 def parse_weather_payloads(spark: SparkSession, inputs_dir: str) -> DataFrame:
     """The model's fields from every stored weather response, with usability."""

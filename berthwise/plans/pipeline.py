@@ -25,6 +25,7 @@ from berthwise.operators import dwell as dwell_ops
 from berthwise.operators import features as feature_ops
 from berthwise.operators import graph as graph_ops
 from berthwise.operators import ingest, scoring, zones
+from berthwise.operators import visits as visit_ops
 from berthwise.operators import weather as weather_ops
 from berthwise.plans.store import TableStore, default_store_root
 from berthwise.sources.files import read_table
@@ -109,6 +110,12 @@ class RiskPipeline:
     def _build(self, stage: str) -> None:
         getattr(self, f"_build_{stage}")()
         self._built.add(stage)
+        if stage == "clean_positions":
+            self._built.discard("visits")
+
+    def forget(self, table: str) -> None:
+        """Mark a derived table as stale after its input changed outside the stages."""
+        self._built.discard(table)
 
     def build(self, stage: str) -> DataFrame:
         """Rebuild ``stage`` now (upstream stages only if missing) and return its stored table."""
@@ -209,6 +216,13 @@ class RiskPipeline:
         """Zoned pings with weather, stationary flag and dwell time (a view)."""
         return dwell_ops.dwell_pings(self.zoned(), self.weather(), self.params.speed_cut)
 
+    def visits(self) -> DataFrame:
+        """Port visits of every vessel, stored once per process (rebuilt with the clean pings)."""
+        if "visits" not in self._built or "clean_positions" not in self._built:
+            self.store.write("visits", visit_ops.vessel_port_visits(self.clean(), self.zone_index))
+            self._built.add("visits")
+        return self.store.read("visits")
+
     def features(self) -> DataFrame:
         return self.table("port_hour_features")
 

@@ -81,9 +81,8 @@ def vessel_activity_summary(spark: SparkSession, inputs_dir: str) -> DataFrame:
 
 
 def vessel_port_visits(spark: SparkSession, inputs_dir: str) -> DataFrame:
-    """Each vessel's track cut into port visits."""
-    pipe = pipeline_for(spark, inputs_dir)
-    return visits.vessel_port_visits(pipe.clean(), pipe.zone_index)
+    """Each vessel's track cut into port visits; stored, and read by the movement queries."""
+    return pipeline_for(spark, inputs_dir).visits()
 
 
 def port_transitions(spark: SparkSession, inputs_dir: str) -> DataFrame:

@@ -148,10 +148,13 @@ def status_episodes(report: DataFrame) -> DataFrame:
     ).drop("_run")
 
 
-def port_smoothed_signal(report: DataFrame, rows: int = 5, value: str = "temporal_risk") -> DataFrame:
+def port_smoothed_signal(
+    report: DataFrame, rows: int = 5, value: str = "temporal_risk", key: str = "port_id"
+) -> DataFrame:
     """Per port, trailing ``rows``-row mean of the smoothed risk (NULLs take a slot, not a weight)."""
-    w = Window.partitionBy("port_id").orderBy("time").rowsBetween(-(rows - 1), 0)
-    return report.select("port_id", "time", value, F.avg(value).over(w).alias("smoothed_signal"))
+    w = Window.partitionBy(key).orderBy("time").rowsBetween(-(rows - 1), 0)
+    cols = [key, "time", value] if key == "port_id" else [key, "port_id", "time", value]
+    return report.select(*cols, F.avg(value).over(w).alias("smoothed_signal"))
 
 
 def global_row_numbers(
@@ -176,14 +179,22 @@ def global_row_numbers(
 
 
 def smoothed_signal(
-    report: DataFrame, rows: int = 5, value: str = "temporal_risk", order: Sequence[str] = ("time", "port_id")
+    report: DataFrame,
+    rows: int = 5,
+    value: str = "temporal_risk",
+    order: Sequence[str] = ("time", "port_id"),
+    by: str | None = None,
 ) -> DataFrame:
-    """Trailing ``rows``-row mean of ``value`` across all ports in ``order``.
+    """Trailing ``rows``-row mean of ``value`` across all ports in ``order``, or per ``by``.
 
-    Each row sends its value to the ``rows`` positions it belongs to; a grouped
-    mean per position and a join on the position give the trailing mean. Every
-    step is hash-partitioned, so the whole report never sits in one task.
+    Across ports, each row sends its value to the ``rows`` positions it belongs
+    to; a grouped mean per position and a join on the position give the
+    trailing mean. Every step is hash-partitioned, so the whole report never
+    sits in one task. With ``by`` (for example ``"port_id"``) the mean runs
+    within each group, whose rows are bounded by the time span.
     """
+    if by is not None:
+        return port_smoothed_signal(report, rows, value, key=by)
     numbered = global_row_numbers(report.select("time", "port_id", value), order)
     targets = F.transform(F.sequence(F.lit(0), F.lit(rows - 1)), lambda k: F.col("rn") + k)
     spread = numbered.select(F.explode(targets).alias("rn"), F.col(value).alias("_v"))

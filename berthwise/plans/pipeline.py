@@ -16,6 +16,7 @@ evaluations of a floating-point aggregate.
 from __future__ import annotations
 
 import datetime as dt
+import threading
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -81,8 +82,16 @@ def load_inputs(spark: SparkSession, base_dir: str) -> Inputs:
     )
 
 
-# Stage tables already built by this process, per store root.
+# Stage tables already built by this process, per store root, and a lock per root
+# so that concurrent queries on one session build a stage once.
 _BUILT: dict[str, set[str]] = {}
+_LOCKS: dict[str, threading.RLock] = {}
+_LOCKS_GUARD = threading.Lock()
+
+
+def _lock_for(root: str) -> threading.RLock:
+    with _LOCKS_GUARD:
+        return _LOCKS.setdefault(root, threading.RLock())
 
 
 @dataclass
@@ -100,18 +109,20 @@ class RiskPipeline:
 
     def ensure(self, stage: str) -> None:
         """Build ``stage`` (and what it needs) unless this process already stored it."""
-        if stage in self._built:
-            return
-        for s in STAGES[: STAGES.index(stage)]:
-            if s not in self._built:
-                self._build(s)
-        self._build(stage)
+        with _lock_for(self.store.root):
+            if stage in self._built:
+                return
+            for s in STAGES[: STAGES.index(stage)]:
+                if s not in self._built:
+                    self._build(s)
+            self._build(stage)
 
     def _build(self, stage: str) -> None:
-        getattr(self, f"_build_{stage}")()
-        self._built.add(stage)
-        if stage == "clean_positions":
-            self._built.discard("visits")
+        with _lock_for(self.store.root):
+            getattr(self, f"_build_{stage}")()
+            self._built.add(stage)
+            if stage == "clean_positions":
+                self._built.discard("visits")
 
     def forget(self, table: str) -> None:
         """Mark a derived table as stale after its input changed outside the stages."""
@@ -218,9 +229,10 @@ class RiskPipeline:
 
     def visits(self) -> DataFrame:
         """Port visits of every vessel, stored once per process (rebuilt with the clean pings)."""
-        if "visits" not in self._built or "clean_positions" not in self._built:
-            self.store.write("visits", visit_ops.vessel_port_visits(self.clean(), self.zone_index))
-            self._built.add("visits")
+        with _lock_for(self.store.root):
+            if "visits" not in self._built or "clean_positions" not in self._built:
+                self.store.write("visits", visit_ops.vessel_port_visits(self.clean(), self.zone_index))
+                self._built.add("visits")
         return self.store.read("visits")
 
     def features(self) -> DataFrame:

@@ -63,6 +63,9 @@ def start_alert_stream(
     return _trigger(writer, available_now, interval).start()
 
 
+write_alert_stream = start_alert_stream
+
+
 def read_delivered_alerts(spark: SparkSession, sink: str) -> DataFrame:
     """All alerts delivered so far, across micro-batches."""
     return spark.read.parquet(sink).select(*schemas.ALERTS.fieldNames())

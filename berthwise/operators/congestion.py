@@ -94,3 +94,26 @@ def weather_coverage(zoned: DataFrame, weather: DataFrame, max_broadcast_rows: i
         F.sum("_pings").alias("pings"),
         F.coalesce(F.sum(F.when(has, F.col("_pings"))), F.lit(0)).cast("long").alias("pings_with_weather"),
     )
+
+
+def port_hourly_profile(features: DataFrame) -> DataFrame:
+    """Per port and UTC hour of day: observed port-hours, mean pings and mean dwell in them."""
+    hour_of_day = F.pmod(F.floor(F.unix_seconds("time") / F.lit(3600)), F.lit(24)).cast("int")
+    return features.withColumn("hour_of_day", hour_of_day).groupBy(
+        "port_id", "hour_of_day"
+    ).agg(
+        F.count(F.lit(1)).alias("port_hours"),
+        F.avg("vessel_count").alias("mean_pings"),
+        F.avg("avg_dwell").alias("mean_dwell"),
+    )
+
+
+def port_weather_impact(features: DataFrame, rough: float = 0.5) -> DataFrame:
+    """Per port: port-hours and mean dwell in rough weather (score >= ``rough``) and in calm weather."""
+    is_rough = F.col("weather_score") >= F.lit(rough)
+    return features.groupBy("port_id").agg(
+        F.count(F.when(is_rough, F.lit(1))).alias("rough_hours"),
+        F.avg(F.when(is_rough, F.col("avg_dwell"))).alias("rough_mean_dwell"),
+        F.count(F.when(~is_rough, F.lit(1))).alias("calm_hours"),
+        F.avg(F.when(~is_rough, F.col("avg_dwell"))).alias("calm_mean_dwell"),
+    )

@@ -172,3 +172,17 @@ def graph_risk_sensitivity(
     eg = edges.crossJoin(F.broadcast(g))
     out = propagate_risk(vg, eg, gamma="gamma", steps=steps, by=["gamma"])
     return out.select("port_id", "gamma", "final_risk")
+
+
+def route_risk_contributions(edges: DataFrame, final_risk: DataFrame, gamma: float = DEFAULT_GAMMA) -> DataFrame:
+    """Per weighted route: what its source adds to its destination in the first step
+    (``gamma * weight * src_risk``, NULL for a NULL seed), next to the destination's final risk."""
+    f = F.broadcast(final_risk.select(F.col("port_id").alias("dst_port"), F.col("final_risk").alias("dst_final_risk")))
+    return edges.join(f, "dst_port", "left").select(
+        "src_port",
+        "dst_port",
+        "weight",
+        "src_risk",
+        (F.lit(float(gamma)) * F.col("weight") * F.col("src_risk")).alias("first_step_contribution"),
+        "dst_final_risk",
+    )

@@ -222,3 +222,36 @@ def risk_alerts(df: DataFrame, threshold: float = 0.2) -> DataFrame:
         status.cast("string").alias("final_status"),
         threat_label(delta, threshold).alias("threat"),
     )
+
+
+def daily_port_peak_risk(report: DataFrame) -> DataFrame:
+    """Per port and UTC day: peak total risk, its hour and tier, hours scored and hours flagged.
+
+    The peak hour is the earliest hour holding the day's largest non-NULL risk;
+    a day with only NULL risk has NULL peak fields.
+    """
+    day = report.withColumn("day", utc_date("time"))
+    ranked = F.max(
+        F.struct(
+            F.col("total_system_risk").isNotNull().alias("_has"),
+            F.col("total_system_risk").alias("risk"),
+            (-F.unix_micros("time")).alias("_neg_t"),
+            F.col("time").alias("time"),
+            F.col("final_status").alias("status"),
+        )
+    ).alias("_p")
+    agg = day.groupBy("port_id", "day").agg(
+        ranked,
+        F.count(F.lit(1)).alias("hours"),
+        F.count(F.when(F.col("high_risk_flag"), F.lit(1))).alias("flagged_hours"),
+    )
+    has = F.col("_p._has")
+    return agg.select(
+        "port_id",
+        "day",
+        F.when(has, F.col("_p.risk")).alias("peak_risk"),
+        F.when(has, F.col("_p.time")).alias("peak_time"),
+        F.when(has, F.col("_p.status")).alias("peak_status"),
+        "hours",
+        "flagged_hours",
+    )

@@ -169,6 +169,16 @@ def approx_dwell_quantiles(spark: SparkSession, inputs_dir: str) -> DataFrame:
     return congestion.approx_dwell_quantiles(pipeline_for(spark, inputs_dir).dwell())
 
 
+def port_hourly_profile(spark: SparkSession, inputs_dir: str) -> DataFrame:
+    """Per port and hour of day, how busy and how long-dwelling the port typically is."""
+    return congestion.port_hourly_profile(pipeline_for(spark, inputs_dir).features())
+
+
+def port_weather_impact(spark: SparkSession, inputs_dir: str) -> DataFrame:
+    """Per port, mean dwell in rough and in calm weather hours."""
+    return congestion.port_weather_impact(pipeline_for(spark, inputs_dir).features())
+
+
 # ---------------------------------------------------------------- graph
 def latest_port_state(spark: SparkSession, inputs_dir: str) -> DataFrame:
     """Each port's latest feature row with its relative load."""
@@ -197,6 +207,13 @@ def port_graph_risk(spark: SparkSession, inputs_dir: str) -> DataFrame:
     return pipeline_for(spark, inputs_dir).build("port_graph_risk")
 
 
+def route_risk_contributions(spark: SparkSession, inputs_dir: str) -> DataFrame:
+    """Per route, the first-step risk its source sends to its destination."""
+    pipe = pipeline_for(spark, inputs_dir)
+    edges = graph.route_graph_edges(pipe.inputs.sea_routes, pipe.features())
+    return graph.route_risk_contributions(edges, pipe.graph_risk(), pipe.params.gamma)
+
+
 def propagation_steps(spark: SparkSession, inputs_dir: str) -> DataFrame:
     """Network risk of every port after each propagation step."""
     pipe = pipeline_for(spark, inputs_dir)
@@ -310,6 +327,11 @@ def risk_trend(spark: SparkSession, inputs_dir: str) -> DataFrame:
     return reporting.smoothed_signal(pipeline_for(spark, inputs_dir).report())
 
 
+def daily_port_peak_risk(spark: SparkSession, inputs_dir: str) -> DataFrame:
+    """Per port and day, the peak risk hour and the hours flagged."""
+    return reporting.daily_port_peak_risk(pipeline_for(spark, inputs_dir).report())
+
+
 def port_risk_trend(spark: SparkSession, inputs_dir: str) -> DataFrame:
     """Per-port trailing five-row mean of smoothed risk."""
     return reporting.port_smoothed_signal(pipeline_for(spark, inputs_dir).report())

@@ -503,6 +503,44 @@ PORT_RISK_TREND_SQL = _with(
 FROM report""",
 )
 
+PORT_HOURLY_PROFILE_SQL = _with(
+    *_UP_TO_FEATURES,
+    """SELECT port_id, CAST(hour("time") AS INTEGER) AS hour_of_day, count(*) AS port_hours,
+  avg(vessel_count) AS mean_pings, avg(avg_dwell) AS mean_dwell
+FROM features GROUP BY 1, 2""",
+)
+PORT_WEATHER_IMPACT_SQL = _with(
+    *_UP_TO_FEATURES,
+    """SELECT port_id, count(*) FILTER (WHERE weather_score >= 0.5) AS rough_hours,
+  avg(avg_dwell) FILTER (WHERE weather_score >= 0.5) AS rough_mean_dwell,
+  count(*) FILTER (WHERE weather_score < 0.5) AS calm_hours,
+  avg(avg_dwell) FILTER (WHERE weather_score < 0.5) AS calm_mean_dwell
+FROM features GROUP BY port_id""",
+)
+ROUTE_RISK_CONTRIBUTIONS_SQL = _with(
+    *_UP_TO_GRAPH,
+    """SELECT e.src_port, e.dst_port, e.weight, e.src_risk, 0.75 * e.weight * e.src_risk AS first_step_contribution,
+  g.final_risk AS dst_final_risk
+FROM edges e LEFT JOIN graph g ON g.port_id = e.dst_port""",
+)
+DAILY_PORT_PEAK_RISK_SQL = _with(
+    *_UP_TO_REPORT,
+    """
+daily AS (
+  SELECT port_id, CAST("time" AS DATE) AS day, count(*) AS hours,
+    count(*) FILTER (WHERE high_risk_flag) AS flagged_hours FROM report GROUP BY 1, 2
+),
+peaks AS (
+  SELECT port_id, CAST("time" AS DATE) AS day, total_system_risk AS peak_risk, "time" AS peak_time,
+    final_status AS peak_status,
+    row_number() OVER (PARTITION BY port_id, CAST("time" AS DATE)
+                       ORDER BY total_system_risk DESC, "time") AS rk
+  FROM report WHERE total_system_risk IS NOT NULL
+)""",
+    """SELECT d.port_id, d.day, p.peak_risk, p.peak_time, p.peak_status, d.hours, d.flagged_hours
+FROM daily d LEFT JOIN peaks p ON p.port_id = d.port_id AND p.day = d.day AND p.rk = 1""",
+)
+
 # Query name -> reference SQL.
 REFERENCE_SQL = {
     "clean_positions": CLEAN_POSITIONS_SQL,
@@ -553,4 +591,8 @@ REFERENCE_SQL = {
     "node_severity": NODE_SEVERITY_SQL,
     "risk_trend": RISK_TREND_SQL,
     "port_risk_trend": PORT_RISK_TREND_SQL,
+    "port_hourly_profile": PORT_HOURLY_PROFILE_SQL,
+    "port_weather_impact": PORT_WEATHER_IMPACT_SQL,
+    "route_risk_contributions": ROUTE_RISK_CONTRIBUTIONS_SQL,
+    "daily_port_peak_risk": DAILY_PORT_PEAK_RISK_SQL,
 }

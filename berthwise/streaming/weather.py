@@ -23,25 +23,40 @@ def read_weather_stream(spark: SparkSession, source: str, max_files_per_trigger:
     return reader.parquet(source)
 
 
+def _versions(spark: SparkSession, table: str) -> DataFrame | None:
+    try:
+        return spark.read.parquet(table)
+    except Exception:  # no version written yet
+        return None
+
+
+def latest_version_before(spark: SparkSession, table: str, batch_id: int | None = None) -> DataFrame:
+    """The newest complete version of the weather state table (before ``batch_id`` when given)."""
+    versions = _versions(spark, table)
+    if versions is None:
+        return spark.createDataFrame([], WEATHER_STATE_DDL)
+    if batch_id is not None:
+        versions = versions.where(F.col("version") < batch_id)
+    newest = versions.agg(F.max("version")).first()[0]
+    if newest is None:
+        return spark.createDataFrame([], WEATHER_STATE_DDL)
+    return versions.where(F.col("version") == newest).drop("version")
+
+
 def merge_weather_batch(spark: SparkSession, batch: DataFrame, table: str, rejects: str, batch_id: int) -> None:
     """Fold one batch of raw responses into the weather state table at ``table``.
 
-    Rejected responses of the batch go to their own folder under ``rejects``
-    (replaced on replay). The merge keeps the latest usable response per port
-    and hour; it is a max, so a replayed batch changes nothing, and an earlier
-    fetch arriving later never replaces a winner. The merged table is
-    checkpointed before it replaces the stored one, so the write never reads
-    the files it replaces.
+    Every micro-batch writes a new version folder (``version=<batch id>``) from
+    the newest version before it, so a batch replayed after a failure rebuilds
+    exactly its own version and an interrupted write never loses earlier
+    winners. Rejected responses of the batch go to their own folder under
+    ``rejects``. The merge keeps the latest usable response per port and hour;
+    an earlier fetch arriving later never replaces a winner.
     """
     weather_ops.weather_rejects(batch).write.mode("overwrite").parquet(f"{rejects.rstrip('/')}/batch_id={batch_id}")
-    try:
-        existing = spark.read.parquet(table)
-    except Exception:  # no table yet: this is the first batch
-        existing = spark.createDataFrame([], WEATHER_STATE_DDL)
-    merged = weather_ops.upsert_weather(existing, batch).checkpoint()
-    if merged.isEmpty() and existing.isEmpty():
-        return
-    merged.write.mode("overwrite").parquet(table)
+    existing = latest_version_before(spark, table, batch_id)
+    merged = weather_ops.upsert_weather(existing, batch)
+    merged.write.mode("overwrite").parquet(f"{table.rstrip('/')}/version={batch_id}")
 
 
 def start_weather_latest(
@@ -63,8 +78,8 @@ def start_weather_latest(
 
 
 def read_weather_table(spark: SparkSession, table: str) -> DataFrame:
-    """The maintained weather table in the weather-table columns."""
-    return spark.read.parquet(table).select(*weather_ops.WEATHER_COLUMNS)
+    """The maintained weather table (its newest version) in the weather-table columns."""
+    return latest_version_before(spark, table).select(*weather_ops.WEATHER_COLUMNS)
 
 
 def read_weather_rejects(spark: SparkSession, rejects: str) -> DataFrame:

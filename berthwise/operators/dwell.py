@@ -34,7 +34,7 @@ def ping_gaps(zoned: DataFrame, key: str = "vessel_id", order: tuple[str, ...] =
     a voyage. The sequence is cut into hour buckets (see ``sequences``).
     """
     df = zoned.withColumn("_sec", epoch_seconds("timestamp"))
-    df = previous_values(df, key, "time", list(order), ["_sec"])
+    df = previous_values(df, key, "time", list(order), ["_sec"], monotone=True)
     diff = F.col("_sec") - F.col("prev__sec")
     return df.withColumns({"time_diff": diff, "time_diff_hours": diff / F.lit(3600.0)}).drop("_sec", "prev__sec")
 

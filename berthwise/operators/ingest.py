@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from berthwise.functions.timefns import parse_event_time, seconds_between, utc_hour
+from berthwise.operators.sizing import broadcast_if_small
 
 # Raw report columns and the clean ping columns they become.
 POSITION_RENAMES = {
@@ -133,10 +134,28 @@ def ingest_quality_by_file(raw: DataFrame, min_speed: float = 0.0) -> DataFrame:
 MESSAGE_KEY = ["mmsi", "base_date_time", "lon", "lat", "sog"]
 
 
-def duplicate_messages(raw: DataFrame, key: Sequence[str] = MESSAGE_KEY) -> DataFrame:
-    """Messages occurring more than once (NULL equals NULL, NaN equals NaN), with copies and files."""
+def _grouping_value(df: DataFrame, name: str) -> Column:
+    """A column as grouping sees it: every NaN alike and -0.0 equal to 0.0."""
+    c = F.col(name)
+    if df.schema[name].dataType.typeName() in ("double", "float"):
+        return F.when(F.isnan(c), F.lit(float("nan"))).when(c == 0, F.lit(0.0)).otherwise(c)
+    return c
+
+
+def duplicate_messages(raw: DataFrame, key: Sequence[str] = MESSAGE_KEY, max_broadcast_rows: int = 10_000_000) -> DataFrame:
+    """Messages occurring more than once (NULL equals NULL, NaN equals NaN), with copies and files.
+
+    Most messages are unique, so a first pass counts an 8-byte hash of each
+    message (partially aggregated) and keeps the hashes seen twice, stored once
+    with ``checkpoint()`` so the size check and the join read it instead of
+    recomputing it; only rows with such a hash are grouped exactly. A hash
+    collision only adds a candidate, which the exact grouping then drops.
+    """
+    hashed = raw.withColumn("_h", F.xxhash64(*[_grouping_value(raw, k) for k in key]))
+    repeated = hashed.groupBy("_h").count().where(F.col("count") > 1).select("_h").checkpoint()
+    candidates = hashed.join(broadcast_if_small(repeated, max_broadcast_rows), "_h", "left_semi")
     return (
-        raw.groupBy(*key)
+        candidates.groupBy(*key)
         .agg(F.count(F.lit(1)).alias("copies"), F.countDistinct("source_file").alias("files"))
         .where(F.col("copies") > 1)
     )

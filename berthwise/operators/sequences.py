@@ -18,7 +18,13 @@ from pyspark.sql import functions as F
 
 
 def previous_values(
-    df: DataFrame, key: str, bucket: str, order: Sequence, values: Sequence[str], prefix: str = "prev_"
+    df: DataFrame,
+    key: str,
+    bucket: str,
+    order: Sequence,
+    values: Sequence[str],
+    prefix: str = "prev_",
+    monotone: bool = False,
 ) -> DataFrame:
     """Add ``prefix + v`` holding each value of the previous row in the ``(key, order)`` sequence.
 
@@ -28,23 +34,26 @@ def previous_values(
     gets NULL. One window pass per ``(key, bucket)`` yields the in-bucket lag
     and each bucket's last values; the bucket's first row takes the previous
     bucket's last values from a summary with one row per bucket.
+
+    With ``monotone`` (every value never decreases along the order, like a
+    timestamp) the summary is a plain ``max`` per bucket, which Spark combines
+    on each executor before its small shuffle; otherwise it is read off the
+    same window pass.
     """
     w_in = Window.partitionBy(key, bucket).orderBy(*order)
-    w_all = w_in.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    inner = df.withColumns(
-        {
-            "_first": F.row_number().over(w_in) == 1,
-            **{f"_lag_{v}": F.lag(v).over(w_in) for v in values},
-            "_last": F.struct(*[F.last(v).over(w_all).alias(v) for v in values]),
-        }
-    )
-    last = (
-        inner.where(F.col("_first"))
-        .select(key, bucket, "_last")
-        .withColumn("_pb", F.lag("_last").over(Window.partitionBy(key).orderBy(bucket)))
-        .select(key, bucket, "_pb")
+    lags = {"_first": F.row_number().over(w_in) == 1, **{f"_lag_{v}": F.lag(v).over(w_in) for v in values}}
+    if monotone:
+        inner = df.withColumns(lags)
+        per_bucket = df.groupBy(key, bucket).agg(F.struct(*[F.max(v).alias(v) for v in values]).alias("_last"))
+    else:
+        w_all = w_in.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+        inner = df.withColumns({**lags, "_last": F.struct(*[F.last(v).over(w_all).alias(v) for v in values])})
+        per_bucket = inner.where(F.col("_first")).select(key, bucket, "_last")
+        inner = inner.drop("_last")
+    last = per_bucket.withColumn("_pb", F.lag("_last").over(Window.partitionBy(key).orderBy(bucket))).select(
+        key, bucket, "_pb"
     )
-    joined = inner.drop("_last").join(last, [key, bucket], "inner")
+    joined = inner.join(last, [key, bucket], "inner")
     out = joined.withColumns(
         {f"{prefix}{v}": F.when(F.col("_first"), F.col("_pb")[v]).otherwise(F.col(f"_lag_{v}")) for v in values}
     )

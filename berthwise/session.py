@@ -22,3 +22,22 @@ def get_session(app_name: str = "berthwise", master: str | None = None, **conf:
     for k, v in {**MODEL_CONF, **conf}.items():
         builder = builder.config(k, v)
     return builder.getOrCreate()
+
+
+def scale_conf(
+    input_bytes: int, partition_bytes: int = 256 << 20, max_partitions: int = 100_000
+) -> dict[str, str]:
+    """Partition settings for a given input size, to pass to :func:`get_session`.
+
+    Scans split files into ``partition_bytes`` pieces; shuffles start with
+    enough partitions for that size (capped) and adaptive execution merges the
+    small ones and splits skewed ones, so no task holds more than a few
+    hundred megabytes and spills stay rare.
+    """
+    parts = max(8, min(max_partitions, -(-int(input_bytes) // partition_bytes)))
+    return {
+        "spark.sql.files.maxPartitionBytes": str(partition_bytes),
+        "spark.sql.shuffle.partitions": str(parts),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(partition_bytes),
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": str(4 * partition_bytes),
+    }

@@ -51,6 +51,8 @@ def active_routes(routes: DataFrame, ports: DataFrame) -> DataFrame:
     """Distinct ``(src_port, dst_port)`` whose both ends are in ``ports.port_id``.
 
     Repeated routes appear once; a self-loop is kept; NULL or unknown ends drop out.
+    The port list has one row per port (ports come from the size-checked zone
+    table), so it is broadcast.
     """
     p = F.broadcast(ports.select("port_id").distinct())
     pairs = routes.select("src_port", "dst_port").distinct()
@@ -59,7 +61,10 @@ def active_routes(routes: DataFrame, ports: DataFrame) -> DataFrame:
 
 
 def weight_routes(routes: DataFrame, state: DataFrame) -> DataFrame:
-    """Weight every route by its source port's normalised load; add the source's seed risk."""
+    """Weight every route by its source port's normalised load; add the source's seed risk.
+
+    ``state`` has one row per port, so it is broadcast.
+    """
     s = F.broadcast(state.select("port_id", "normalized_load", "anomaly_score"))
     return routes.join(s, routes["src_port"] == s["port_id"], "inner").select(
         "src_port",

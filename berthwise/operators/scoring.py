@@ -24,7 +24,10 @@ DEFAULT_DECAY = 0.7
 
 
 def join_graph_risk(features: DataFrame, graph_risk: DataFrame) -> DataFrame:
-    """Every feature row gets its port's one graph risk (NULL when the port has none)."""
+    """Every feature row gets its port's one graph risk (NULL when the port has none).
+
+    The graph risk has one row per port, so it is broadcast.
+    """
     g = F.broadcast(graph_risk.select("port_id", F.col("final_risk").alias("graph_risk")))
     return features.join(g, "port_id", "left")
 

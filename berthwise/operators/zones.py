@@ -18,11 +18,18 @@ from berthwise.operators.sizing import broadcast_if_small
 SEA = "SEA"
 
 
-def zone_pieces(zones: DataFrame) -> DataFrame:
+def _cells_of(lo: str, hi: str):
+    """Whole-degree cells touched by the closed range ``[lo, hi]``."""
+    return F.explode(F.sequence(F.floor(lo), F.floor(hi)))
+
+
+def zone_pieces(zones: DataFrame, max_broadcast_rows: int = 2_000_000) -> DataFrame:
     """Disjoint latitude pieces ``(lo, hi, closed, port_id)`` covering every zone.
 
     A piece is either one edge value (``closed``, ``lo = hi``) or the open interval
     between two consecutive edges. A zone with a NULL or NaN edge contains nothing.
+    Pieces find the zones covering them by an equi-join on the whole-degree
+    cells both touch, so each piece meets only the few zones of its cells.
     """
     z = zones.where(
         F.col("lat_min").isNotNull()
@@ -39,9 +46,14 @@ def zone_pieces(zones: DataFrame) -> DataFrame:
         edges.select("lo", nxt.alias("hi"), F.lit(False).alias("closed"))
         .where(F.col("hi").isNotNull())
     )
-    pieces = points.unionByName(gaps)
+    pieces = points.unionByName(gaps).withColumn("cell", _cells_of("lo", "hi"))
+    zone_cells_ = broadcast_if_small(z.withColumn("cell", _cells_of("lat_min", "lat_max")), max_broadcast_rows)
     covering = pieces.join(
-        F.broadcast(z), (z["lat_min"] <= pieces["lo"]) & (pieces["hi"] <= z["lat_max"]), "inner"
+        zone_cells_,
+        (pieces["cell"] == zone_cells_["cell"])
+        & (zone_cells_["lat_min"] <= pieces["lo"])
+        & (pieces["hi"] <= zone_cells_["lat_max"]),
+        "inner",
     )
     return covering.groupBy("lo", "hi", "closed").agg(
         F.min(F.struct("priority", "port_id"))["port_id"].alias("port_id")
@@ -56,9 +68,7 @@ def zone_cells(zones: DataFrame) -> DataFrame:
     """
     if "cell" in zones.columns:
         return zones
-    return zone_pieces(zones).select(
-        F.explode(F.sequence(F.floor("lo"), F.floor("hi"))).alias("cell"), "lo", "hi", "closed", "port_id"
-    )
+    return zone_pieces(zones).select(_cells_of("lo", "hi").alias("cell"), "lo", "hi", "closed", "port_id")
 
 
 def assign_port(

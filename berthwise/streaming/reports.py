@@ -79,6 +79,9 @@ def live_port_risk_state(reports: DataFrame, high: float = 0.5, medium: float =
     return agg.withColumn("severity", severity_band("peak_risk", high, medium))
 
 
+live_port_risk = live_port_risk_state
+
+
 def start_live_port_risk(
     reports: DataFrame, table: str, checkpoint: str, available_now: bool = True, interval: str | None = None
 ) -> StreamingQuery:

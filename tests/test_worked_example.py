@@ -92,6 +92,12 @@ def test_quantiles_detection_alerts_severity(pipe):
     assert top["data_points"] == 6 and top["top_port"] == "PORT_C" and close(top["top_risk"], 0.651724)
 
 
+def test_graph_risk_is_the_same_on_every_hour_of_a_port(pipe):
+    per_port = pipe.report().groupBy("port_id").agg(F.countDistinct("graph_risk").alias("n"), F.count("*").alias("rows"))
+    rows = {r["port_id"]: (r["n"], r["rows"]) for r in per_port.collect()}
+    assert rows == {"PORT_A": (1, 2), "PORT_B": (1, 2), "PORT_C": (1, 2)}
+
+
 def test_rerun_replaces_tables(pipe):
     before = pipe.report().count()
     pipe.run()

@@ -121,6 +121,8 @@ class RiskPipeline:
         with _lock_for(self.store.root):
             getattr(self, f"_build_{stage}")()
             self._built.add(stage)
+            if stage in ("clean_positions", "weather_scores"):
+                self._built.discard("dwell")
             if stage == "clean_positions":
                 self._built.discard("visits")
 
@@ -224,8 +226,20 @@ class RiskPipeline:
         return zones.zone_pings(self.clean(), self.zone_index)
 
     def dwell(self) -> DataFrame:
-        """Zoned pings with weather, stationary flag and dwell time (a view)."""
-        return dwell_ops.dwell_pings(self.zoned(), self.weather(), self.params.speed_cut)
+        """Zoned pings with weather, stationary flag and dwell time.
+
+        Stored once per process (rebuilt when the clean pings or the weather
+        change), so the features stage and the congestion queries share one
+        shuffle of the pings instead of one each.
+        """
+        with _lock_for(self.store.root):
+            self.ensure("weather_scores")
+            if "dwell" not in self._built:
+                self.store.write(
+                    "dwell_pings", dwell_ops.dwell_pings(self.zoned(), self.weather(), self.params.speed_cut)
+                )
+                self._built.add("dwell")
+        return self.store.read("dwell_pings")
 
     def visits(self) -> DataFrame:
         """Port visits of every vessel, stored once per process (rebuilt with the clean pings)."""

@@ -60,26 +60,50 @@ def previous_values(
     return out.drop("_first", "_pb", *[f"_lag_{v}" for v in values])
 
 
-def running_count(
-    df: DataFrame, key: str, bucket: str, order: Sequence[str], flag: str, out: str
-) -> DataFrame:
-    """Add ``out``: the running sum of a 0/1 ``flag`` along the ``(key, order)`` sequence."""
-    w_in = Window.partitionBy(key, bucket).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    inner = df.withColumn("_in", F.sum(flag).over(w_in))
-    offsets = (
-        df.groupBy(key, bucket)
-        .agg(F.sum(flag).alias("_n"))
+def label_runs(df: DataFrame, key: str, bucket: str, order: Sequence, label: str, out: str = "run") -> DataFrame:
+    """Add ``out``: a per-key run number that grows by one whenever ``label`` changes along the order.
+
+    One window pass per ``(key, bucket)`` gives each row's changes so far within
+    its bucket, and each bucket's first label, last label and change count; a
+    summary with one row per bucket then tells whether a bucket continues the
+    previous bucket's run and how many runs started before it. ``label`` must be
+    fixed by the order (ties on the whole order carry one label).
+    """
+    w = Window.partitionBy(key, bucket).orderBy(*order)
+    prev = F.lag(label).over(w)
+    steps = df.withColumns(
+        {
+            "_first": F.row_number().over(w) == 1,
+            "_chg": F.when(prev.isNotNull() & (prev != F.col(label)), F.lit(1)).otherwise(F.lit(0)),
+        }
+    )
+    w_all = w.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    steps = steps.withColumns(
+        {
+            "_cum": F.sum("_chg").over(w.rowsBetween(Window.unboundedPreceding, 0)),
+            "_tot": F.sum("_chg").over(w_all),
+            "_last": F.last(label).over(w_all),
+        }
+    )
+    by_bucket = Window.partitionBy(key).orderBy(bucket)
+    prev_last = F.lag("_last").over(by_bucket)
+    summary = (
+        steps.where(F.col("_first"))
+        .select(key, bucket, F.col(label).alias("_head_label"), "_last", "_tot")
+        .withColumn(
+            "_head",
+            F.when(prev_last.isNull() | (prev_last != F.col("_head_label")), F.lit(1)).otherwise(F.lit(0)),
+        )
         .withColumn(
             "_off",
             F.coalesce(
-                F.sum("_n").over(
-                    Window.partitionBy(key).orderBy(bucket).rowsBetween(Window.unboundedPreceding, -1)
-                ),
+                F.sum(F.col("_head") + F.col("_tot")).over(by_bucket.rowsBetween(Window.unboundedPreceding, -1)),
                 F.lit(0),
             ),
         )
-        .select(key, bucket, "_off")
+        .select(key, bucket, "_head", "_off")
     )
-    return inner.join(offsets, [key, bucket], "inner").withColumn(out, F.col("_in") + F.col("_off")).drop(
-        "_in", "_off"
+    joined = steps.drop("_tot", "_last").join(summary, [key, bucket], "inner")
+    return joined.withColumn(out, F.col("_off") + F.col("_head") + F.col("_cum")).drop(
+        "_first", "_chg", "_cum", "_head", "_off"
     )

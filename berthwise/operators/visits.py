@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from berthwise.functions.timefns import seconds_between, utc_hour
-from berthwise.operators.sequences import previous_values, running_count
+from berthwise.operators.sequences import label_runs, previous_values
 from berthwise.operators.zones import SEA, assign_port
 
 VISIT_ORDER = ("timestamp", "speed", "port_id")
@@ -16,23 +16,14 @@ def vessel_port_visits(clean: DataFrame, zones: DataFrame) -> DataFrame:
     """Maximal runs of consecutive pings of a vessel in the same port zone.
 
     Pings are labelled with at-sea pings kept; a sea ping or another port ends
-    a run. Runs are found with the bucketed sequence helpers (previous label,
-    then a running count of run starts), so a vessel's track is never held in
-    one task; the per-visit totals are partial aggregates.
+    a run. Runs are numbered in one bucketed window pass (see ``label_runs``),
+    so a vessel's track is never held in one task; the per-visit totals are
+    partial aggregates.
     """
     labelled = assign_port(clean.select("vessel_id", "timestamp", "time", "speed", "latitude"), zones).drop(
         "latitude"
     )
-    with_prev = previous_values(labelled, "vessel_id", "time", list(VISIT_ORDER), ["port_id"])
-    starts = with_prev.withColumn(
-        "_start",
-        F.when(F.col("prev_port_id").isNull() | (F.col("prev_port_id") != F.col("port_id")), F.lit(1)).otherwise(
-            F.lit(0)
-        ),
-    )
-    # Identical pings tie on the whole order; putting the run start first among
-    # them keeps every copy in the run it starts.
-    runs = running_count(starts, "vessel_id", "time", [*VISIT_ORDER, F.desc("_start")], "_start", "_run")
+    runs = label_runs(labelled, "vessel_id", "time", list(VISIT_ORDER), "port_id", "_run")
     visits = (
         runs.where(F.col("port_id") != F.lit(SEA))
         .groupBy("vessel_id", "_run")

@@ -279,3 +279,19 @@ def test_swap_twice_is_identity(spark):
     df = spark.createDataFrame([(1.0, 2.0, "x")], "latitude double, longitude double, k string")
     assert ingest.swap_coordinates(ingest.swap_coordinates(df)).collect() == df.collect()
     assert ingest.swap_coordinates(df).first()["latitude"] == 2.0
+
+
+def test_label_runs_across_hour_buckets_with_ties(spark):
+    from berthwise.operators.sequences import label_runs
+
+    base = dt.datetime(2024, 1, 1, 0, 50, tzinfo=UTC)
+    # Made-up track: A A | A(dup) A B | B | A, crossing three hour buckets.
+    track = [
+        (0, "A"), (5, "A"), (15, "A"), (15, "A"), (20, "B"), (75, "B"), (130, "A"),
+    ]
+    rows = [("v", base + dt.timedelta(minutes=m), lab) for m, lab in track]
+    df = spark.createDataFrame(rows, "vessel_id string, timestamp timestamp, port_id string").withColumn(
+        "time", F.date_trunc("hour", "timestamp")
+    )
+    out = label_runs(df, "vessel_id", "time", ["timestamp", "port_id"], "port_id").orderBy("timestamp").collect()
+    assert [r["run"] for r in out] == [1, 1, 1, 1, 2, 2, 3]

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 
+from berthwise.operators.dwell import dwell_pings
 from berthwise.plans import queries
 from berthwise.plans.pipeline import pipeline_for
 from tests.conftest import data_dir
@@ -15,7 +16,7 @@ def plan_text(df) -> str:
 
 def test_core_plans_run_without_python_udfs(spark):
     folder = data_dir("sf0.001")
-    for name in ("dwell_pings", "port_hour_features", "port_risk_report", "vessel_port_visits", "risk_trend"):
+    for name in ("vessel_ping_gaps", "port_hour_features", "port_risk_report", "vessel_port_visits", "risk_trend"):
         text = plan_text(getattr(queries, name)(spark, folder))
         assert "BatchEvalPython" not in text and "ArrowEvalPython" not in text and "FlatMapGroupsInPandas" not in text, name
 
@@ -23,7 +24,7 @@ def test_core_plans_run_without_python_udfs(spark):
 def test_ping_windows_are_partitioned_by_vessel_and_hour(spark):
     folder = data_dir("sf0.001")
     pipe = pipeline_for(spark, folder)
-    text = plan_text(pipe.dwell())
+    text = plan_text(dwell_pings(pipe.zoned(), pipe.weather()))
     windows = re.findall(r"Window \[.*?\], \[(.*?)\], \[", text)
     assert windows, text
     assert all(spec.strip() for spec in windows), windows
@@ -41,6 +42,7 @@ def test_scan_reads_only_needed_columns(spark):
 
 def test_weather_and_zone_sides_are_broadcast(spark):
     folder = data_dir("sf0.001")
-    text = plan_text(pipeline_for(spark, folder).dwell())
+    pipe = pipeline_for(spark, folder)
+    text = plan_text(dwell_pings(pipe.zoned(), pipe.weather()))
     assert "BroadcastHashJoin" in text
     assert text.count("SortMergeJoin") <= 1

@@ -132,17 +132,19 @@ class RiskPipeline:
 
     def build(self, stage: str) -> DataFrame:
         """Rebuild ``stage`` now (upstream stages only if missing) and return its stored table."""
-        for s in STAGES[: STAGES.index(stage)]:
-            if s not in self._built:
-                self._build(s)
-        self._build(stage)
+        with _lock_for(self.store.root):
+            for s in STAGES[: STAGES.index(stage)]:
+                if s not in self._built:
+                    self._build(s)
+            self._build(stage)
         return self.stage_table(stage)
 
     def run(self, until: str = STAGES[-1]) -> DataFrame:
         """Run the stages in order up to ``until`` (all by default), replacing every stored
         table they write; returns the last stage's stored table."""
-        for s in STAGES[: STAGES.index(until) + 1]:
-            self._build(s)
+        with _lock_for(self.store.root):
+            for s in STAGES[: STAGES.index(until) + 1]:
+                self._build(s)
         return self.stage_table(until)
 
     def rescore(self) -> DataFrame:

@@ -110,3 +110,23 @@ def test_live_port_risk_carries_state_across_restart(spark, tmp_path):
     run().awaitTermination()
     got = {r["port_id"]: (r["rows"], r["peak_risk"], r["severity"]) for r in spark.read.parquet(table).collect()}
     assert got == {"A": (2, 0.6, "HIGH"), "B": (1, None, "LOW")}
+
+
+def test_vessel_dwell_stream_follows_newest_seen_ping(spark, tmp_path):
+    zones = spark.createDataFrame(ZONES, schemas.PORT_ZONES)
+    src, sink, ck = tmp_path / "src", str(tmp_path / "dwell"), str(tmp_path / "ck")
+    # Made-up reports of one stationary vessel; the second file holds one late report.
+    def rows(minutes):
+        out = []
+        for m in minutes:
+            ts = T0 + dt.timedelta(minutes=m)
+            out.append(("v1", ts.strftime("%Y-%m-%dT%H:%M:%S"), 0.0, 51.0, 0.5, None, None, None, None, ts, "rx/a.csv"))
+        return out
+
+    run = lambda: pstream.start_vessel_dwell(pstream.read_position_stream(spark, f"{src}/*"), zones, sink, ck)
+    spark.createDataFrame(rows([0, 60]), schemas.POSITION_REPORTS).coalesce(1).write.parquet(str(src / "a"))
+    run().awaitTermination()
+    spark.createDataFrame(rows([30, 90]), schemas.POSITION_REPORTS).coalesce(1).write.parquet(str(src / "b"))
+    run().awaitTermination()
+    got = {r["timestamp"].minute + 60 * r["timestamp"].hour: r["time_diff"] for r in spark.read.parquet(sink).collect()}
+    assert got == {0: None, 60: 3600, 30: None, 90: 1800}

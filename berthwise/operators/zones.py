@@ -110,9 +110,25 @@ def keep_port_pings(df: DataFrame, default: str = SEA, column: str = "port_id")
 ZONE_PING_COLUMNS = ["vessel_id", "timestamp", "time", "latitude", "longitude", "speed", "port_id"]
 
 
+def zone_span(zones: DataFrame) -> tuple[float, float] | None:
+    """The lowest and highest latitude any zone covers (None when no zone has a band)."""
+    lo, hi = zone_cells(zones).agg(F.min("lo"), F.max("hi")).first()
+    return None if lo is None else (lo, hi)
+
+
 def zone_pings(clean: DataFrame, zones: DataFrame) -> DataFrame:
-    """Clean pings inside a port zone, with their port label; repeated pings kept."""
-    labelled = assign_port(clean.select(*ZONE_PING_COLUMNS[:-1]), zones)
+    """Clean pings inside a port zone, with their port label; repeated pings kept.
+
+    The zones' overall latitude span is applied as a plain range filter first,
+    which reaches the Parquet scan and skips row groups wholly outside every
+    band; the zone join then labels what remains.
+    """
+    pings = clean.select(*ZONE_PING_COLUMNS[:-1])
+    span = zone_span(zones)
+    if span is None:
+        return pings.withColumn("port_id", F.lit(SEA)).limit(0)
+    pings = pings.where(F.col("latitude").between(F.lit(span[0]), F.lit(span[1])))
+    labelled = assign_port(pings, zones)
     return keep_port_pings(labelled).select(*ZONE_PING_COLUMNS)
 
 

@@ -46,3 +46,10 @@ def test_weather_and_zone_sides_are_broadcast(spark):
     text = plan_text(dwell_pings(pipe.zoned(), pipe.weather()))
     assert "BroadcastHashJoin" in text
     assert text.count("SortMergeJoin") <= 1
+
+
+def test_zone_span_filter_reaches_the_scan(spark):
+    folder = data_dir("sf0.001")
+    text = plan_text(queries.zone_pings(spark, folder))
+    scan = [line for line in text.splitlines() if "FileScan parquet" in line]
+    assert any("GreaterThanOrEqual(latitude" in line and "LessThanOrEqual(latitude" in line for line in scan), scan

@@ -306,6 +306,9 @@ WEATHER_REJECTS_SQL = _with(
 FROM wparsed WHERE NOT usable""",
 )
 WEATHER_SCORES_SQL = _with(_WEATHER, 'SELECT port_id, latitude, longitude, "time", weather_score FROM weather')
+WEATHER_STATE_SQL = _with(
+    _WEATHER, 'SELECT port_id, "time", latitude, longitude, weather_score, fetched_at, response_id FROM weather'
+)
 LATEST_WEATHER_BY_PORT_SQL = _with(
     _WEATHER,
     """SELECT port_id, "time", weather_score FROM (
@@ -541,6 +544,14 @@ peaks AS (
 FROM daily d LEFT JOIN peaks p ON p.port_id = d.port_id AND p.day = d.day AND p.rk = 1""",
 )
 
+LIVE_PORT_RISK_SQL = _with(
+    *_UP_TO_REPORT,
+    """SELECT port_id, count(*) AS rows, max(total_system_risk) AS peak_risk,
+  CASE WHEN max(total_system_risk) > 0.5 THEN 'HIGH' WHEN max(total_system_risk) > 0.3 THEN 'MEDIUM'
+       ELSE 'LOW' END AS severity
+FROM report GROUP BY port_id""",
+)
+
 # Query name -> reference SQL.
 REFERENCE_SQL = {
     "clean_positions": CLEAN_POSITIONS_SQL,

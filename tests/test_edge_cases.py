@@ -295,3 +295,21 @@ def test_label_runs_across_hour_buckets_with_ties(spark):
     )
     out = label_runs(df, "vessel_id", "time", ["timestamp", "port_id"], "port_id").orderBy("timestamp").collect()
     assert [r["run"] for r in out] == [1, 1, 1, 1, 2, 2, 3]
+
+
+def test_duplicates_group_nan_null_and_signed_zero_alike(spark):
+    nan = float("nan")
+    rows = [
+        ("1", "2025-03-03T10:00:00", -0.0, 51.0, 1.0),
+        ("1", "2025-03-03T10:00:00", 0.0, 51.0, 1.0),
+        (None, "t", 1.0, nan, nan),
+        (None, "t", 1.0, nan, nan),
+        ("2", None, 1.0, 2.0, None),
+        ("2", None, 1.0, 2.0, None),
+        ("2 ", None, 1.0, 2.0, None),
+        ("3", "2025-03-03T10:00:00", 1.0, 2.0, 3.0),
+    ]
+    full = [(m, t, lon, lat, sog, None, None, None, None, T0, f"f{i % 2}") for i, (m, t, lon, lat, sog) in enumerate(rows)]
+    df = spark.createDataFrame(full, schemas.POSITION_REPORTS)
+    got = sorted((r["mmsi"] or "", r["copies"], r["files"]) for r in ingest.duplicate_messages(df).collect())
+    assert got == [("", 2, 2), ("1", 2, 2), ("2", 2, 2)]

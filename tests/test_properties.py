@@ -137,3 +137,24 @@ def test_propagation_matches_brute_force(spark, seeds, edges, gamma):
         risk = nxt
     for i, p in enumerate(ports):
         assert (got[p] is None and risk[i] is None) or math.isclose(got[p], risk[i], rel_tol=1e-9, abs_tol=1e-12)
+
+
+@SETTINGS
+@given(
+    values=st.lists(maybe_value, min_size=1, max_size=50),
+    ports=st.lists(st.sampled_from(["A", "B", "C"]), min_size=1, max_size=50),
+    hours=st.lists(st.integers(min_value=0, max_value=200), min_size=1, max_size=50),
+)
+def test_global_trend_matches_brute_force(spark, values, ports, hours):
+    from berthwise.operators.reporting import smoothed_signal
+
+    keys = sorted({(h, p) for h, p in zip(hours, ports)})
+    rows = [(T0 + dt.timedelta(hours=h), p, values[i % len(values)]) for i, (h, p) in enumerate(keys)]
+    df = spark.createDataFrame(rows, "time timestamp, port_id string, temporal_risk double")
+    got = {(r["time"], r["port_id"]): r["smoothed_signal"] for r in smoothed_signal(df).collect()}
+    ordered = sorted(rows, key=lambda r: (r[0], r[1]))
+    for i, (t, p, _) in enumerate(ordered):
+        window = [v for _, _, v in ordered[max(0, i - 4): i + 1] if v is not None]
+        expected = sum(window) / len(window) if window else None
+        g = got[(t.replace(tzinfo=None), p)]
+        assert (g is None and expected is None) or math.isclose(g, expected, rel_tol=1e-9, abs_tol=1e-12)

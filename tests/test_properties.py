@@ -158,3 +158,43 @@ def test_global_trend_matches_brute_force(spark, values, ports, hours):
         expected = sum(window) / len(window) if window else None
         g = got[(t.replace(tzinfo=None), p)]
         assert (g is None and expected is None) or math.isclose(g, expected, rel_tol=1e-9, abs_tol=1e-12)
+
+
+@SETTINGS
+@given(
+    responses=st.lists(
+        st.tuples(
+            st.sampled_from(["PORT_A", "PORT_B", "port_a"]),
+            st.integers(min_value=0, max_value=180),
+            st.one_of(st.none(), st.floats(min_value=0, max_value=40, allow_nan=False)),
+            st.booleans(),
+        ),
+        min_size=1,
+        max_size=25,
+    )
+)
+def test_weather_winner_matches_brute_force(spark, responses):
+    import json
+
+    from berthwise.operators.weather import ingest_weather
+
+    # Made-up responses: some without wind (unusable), fetch minutes may tie.
+    rows = []
+    for rid, (port, minute, speed, has_wind) in enumerate(responses):
+        body = json.dumps({"wind": {"speed": speed}} if has_wind else {"message": "no data"})
+        rows.append((rid, port, 1.0, 2.0, T0 + dt.timedelta(minutes=minute), body))
+    df = spark.createDataFrame(rows, schemas.WEATHER_RESPONSES)
+    got = {(r["port_id"], r["time"]): r["weather_score"] for r in ingest_weather(df).collect()}
+    best = {}
+    for rid, port, _, _, fetched, body in rows:
+        parsed = json.loads(body)
+        if "wind" not in parsed:
+            continue
+        hour = fetched.replace(minute=0, tzinfo=None)
+        score = min((parsed["wind"]["speed"] or 0.0) / 20, 1.0)
+        key = (port, hour)
+        if key not in best or (fetched, rid) > best[key][0]:
+            best[key] = ((fetched, rid), score)
+    assert set(got) == set(best)
+    for key, (_, score) in best.items():
+        assert math.isclose(got[key], score, rel_tol=1e-12, abs_tol=1e-12)

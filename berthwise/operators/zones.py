@@ -116,15 +116,16 @@ def zone_span(zones: DataFrame) -> tuple[float, float] | None:
     return None if lo is None else (lo, hi)
 
 
-def zone_pings(clean: DataFrame, zones: DataFrame) -> DataFrame:
+def zone_pings(clean: DataFrame, zones: DataFrame, span: tuple[float, float] | None = None) -> DataFrame:
     """Clean pings inside a port zone, with their port label; repeated pings kept.
 
     The zones' overall latitude span is applied as a plain range filter first,
     which reaches the Parquet scan and skips row groups wholly outside every
-    band; the zone join then labels what remains.
+    band; the zone join then labels what remains. Pass ``span`` (from
+    :func:`zone_span`) when labelling many tables with one index.
     """
     pings = clean.select(*ZONE_PING_COLUMNS[:-1])
-    span = zone_span(zones)
+    span = span or zone_span(zones)
     if span is None:
         return pings.withColumn("port_id", F.lit(SEA)).limit(0)
     pings = pings.where(F.col("latitude").between(F.lit(span[0]), F.lit(span[1])))

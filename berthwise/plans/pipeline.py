@@ -200,6 +200,7 @@ class RiskPipeline:
         if index is None:
             index = zones.zone_cells(self.inputs.port_zones).checkpoint()
             self._zone_index = index
+            self._zone_span = zones.zone_span(index)
         return index
 
     def table(self, stage: str) -> DataFrame:
@@ -225,7 +226,8 @@ class RiskPipeline:
 
     def zoned(self) -> DataFrame:
         """Clean pings inside a port zone (a view over the stored clean pings)."""
-        return zones.zone_pings(self.clean(), self.zone_index)
+        index = self.zone_index
+        return zones.zone_pings(self.clean(), index, self._zone_span)
 
     def dwell(self) -> DataFrame:
         """Zoned pings with weather, stationary flag and dwell time.

@@ -22,6 +22,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from berthwise.llm.tables import bounded_sample
+
 UNDETERMINED = "und"
 BUCKET_BITS = 15
 BUCKETS = 1 << BUCKET_BITS
@@ -84,13 +86,16 @@ def fit_language_model(
     """
     rows = labelled.where(F.col(label_col).isNotNull() & F.col(text_col).rlike(r"\p{L}"))
     sample = rows.select(F.col(label_col).cast("string").alias("label"), F.col(text_col).cast("binary").alias("text"))
-    sample = sample.orderBy(F.xxhash64("text", "label"), "label").limit(sample_rows)
+    sample = bounded_sample(sample, sample_rows, "text", "label")
 
     def features(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            counts = [subword_counts(text) for text in batch["text"]]
-            used = [np.flatnonzero(c).astype(np.int32) for c in counts]
-            yield pd.DataFrame({"label": batch["label"], "used": used, "n": [c[u] for c, u in zip(counts, used, strict=True)]})
+            used, n = [], []
+            for text in batch["text"]:
+                counts = subword_counts(text)
+                used.append(np.flatnonzero(counts).astype(np.int32))
+                n.append(counts[used[-1]])
+            yield pd.DataFrame({"label": batch["label"], "used": used, "n": n})
 
     examples = sample.mapInPandas(features, "label string, used array<int>, n array<float>").toPandas()
     if examples.empty:

@@ -5,6 +5,7 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from berthwise.plans.store import shared_work_dir
 
@@ -19,3 +20,14 @@ def stored(df: DataFrame, purpose: str) -> DataFrame:
     path = new_folder(df.sparkSession, purpose)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def bounded_sample(rows: DataFrame, most: int, *key: str) -> DataFrame:
+    """At most ``most`` rows, those whose ``key`` columns have the smallest hashes.
+
+    A share of the rows that is likely to hold twice as many is picked first, so
+    that few rows reach the final sort however large the table is.
+    """
+    place = F.pmod(F.xxhash64(*key), F.lit(1 << 40))
+    share = min(1.0, 2 * most / max(1, rows.count()))
+    return rows.where(place < int(share * (1 << 40))).orderBy(place, *key).limit(most)

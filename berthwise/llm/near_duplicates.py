@@ -179,17 +179,17 @@ def near_duplicate_groups(
     inside = members.groupBy("star", "block").applyInPandas(compare, "a long, b long")
     links = stored(inside, "near-links")
     # Groups of several blocks: members that their own block doesn't connect with the first member meet all other blocks.
-    large = members.where("blocks > 1")
-    roots = smallest_reachable(links)
-    with_root = large.join(roots, "id", "left").withColumn("root", F.coalesce("root", "id"))
-    most = with_root.groupBy("star", "root").count().groupBy("star").agg(F.max(F.struct("count", "root")).alias("top"))
-    outside = with_root.join(most.select("star", F.col("top.root").alias("main")), "star").where("root <> main")
+    large = dealt.where("blocks > 1").join(smallest_reachable(links), "id", "left")
+    large = stored(large.withColumn("root", F.coalesce("root", "id")), "large-groups")
+    most = large.groupBy("star", "root").count().groupBy("star").agg(F.max(F.struct("count", "root")).alias("top"))
+    outside = large.join(most.select("star", F.col("top.root").alias("main")), "star").where("root <> main")
     visits = outside.withColumn("to", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).where("to <> block")
-    visits = visits.select("star", F.col("to").alias("block"), "id", "shingles", F.lit(True).alias("visits"))
-    hosts = large.select("star", "block", "id", "shingles", F.lit(False).alias("visits"))
-    across = visits.unionByName(hosts).groupBy("star", "block").applyInPandas(compare_visitors, "a long, b long")
+    visits = visits.select("star", F.col("to").alias("block"), "id", F.lit(True).alias("visits"))
+    hosts = large.join(visits.select("star", "block").distinct(), ["star", "block"], "left_semi")
+    hosts = hosts.select("star", "block", "id", F.lit(False).alias("visits"))
+    across = visits.unionByName(hosts).join(sets, "id").groupBy("star", "block").applyInPandas(compare_visitors, "a long, b long")
 
-    roots = smallest_reachable(links.unionByName(across))
+    roots = smallest_reachable(links.unionByName(stored(across, "near-links")))
     named = classes.select("print", "n", F.col("id").alias("first")).join(roots.withColumnRenamed("id", "first"), "first", "left")
     named = named.select("print", "n", F.coalesce("root", "first").alias("component_id"))
     out = sketches.join(named, ["print", "n"], "left")

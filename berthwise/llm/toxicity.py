@@ -28,6 +28,8 @@ import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from berthwise.llm.tables import bounded_sample
+
 WINDOW_BYTES = 48
 #: Bytes that two windows of one long word share, so that a stem at a cut stays whole in one of them.
 OVERLAP_BYTES = 16
@@ -114,8 +116,8 @@ def fit_toxicity_model(
     """
     rows = labelled.where(F.col(label_col).isNotNull() & F.col(text_col).isNotNull())
     rows = rows.select(F.col(label_col).cast("int").alias("toxic"), F.col(text_col).alias("text"))
-    sample = rows.distinct().orderBy(F.xxhash64("text", "toxic"), "toxic").limit(sample_rows)
-    sample = sample.repartition(64, "text").withColumn("held", F.pmod(F.hash("text"), F.lit(3)) == 0).persist()
+    sample = bounded_sample(rows, sample_rows, "text", "toxic").distinct().repartition(32, "text")
+    sample = sample.withColumn("held", F.pmod(F.hash("text"), F.lit(3)) == 0).persist()
     totals = {r["toxic"]: r["count"] for r in sample.where("not held").groupBy("toxic").count().collect()}
     if not (totals.get(0) and totals.get(1)):
         sample.unpersist()

@@ -51,7 +51,7 @@ def sliding_minimum(values: np.ndarray, width: int) -> np.ndarray:
     return np.minimum(back[:n], ahead[width - 1 : width - 1 + n])
 
 
-def sampled_suffixes(text: bytes, min_bytes: int) -> Iterator[pd.DataFrame]:
+def sampled_suffixes(text: bytes, min_bytes: int) -> Iterator[dict[str, np.ndarray]]:
     """Each sampled place, the first and last start of passages that sample it, and two hashes.
 
     ``gram`` is the suffix's fingerprint, ``whole`` that of all those passages together.
@@ -68,10 +68,29 @@ def sampled_suffixes(text: bytes, min_bytes: int) -> Iterator[pd.DataFrame]:
         first = np.flatnonzero(np.diff(place, prepend=-1))
         last = np.append(first[1:], len(place)) - 1
         whole = stretch_hashes(sums, first, last + min_bytes)
-        yield pd.DataFrame({
+        yield {
             "place": place[first] + offset, "first": first + offset, "last": last + offset,
             "gram": grams[place[first]].view(np.int64), "whole": whole.view(np.int64),
-        })
+        }
+
+
+def in_frames(parts: Iterator[tuple[int, dict[str, np.ndarray]]], rows: int = 100_000) -> Iterator[pd.DataFrame]:
+    """The parts of many texts, each with its text's key, as few data frames of about so many rows."""
+    held: list[dict[str, np.ndarray]] = []
+    size = 0
+
+    def frame() -> pd.DataFrame:
+        return pd.DataFrame({name: np.concatenate([part[name] for part in held]) for name in held[0]})
+
+    for key, part in parts:
+        n = len(part["place"])
+        held.append(part | {"key": np.full(n, key, dtype=np.int64)})
+        size += n
+        if size >= rows:
+            yield frame()
+            held, size = [], 0
+    if held:
+        yield frame()
 
 
 class SuffixIndex:
@@ -118,7 +137,7 @@ def still_open(tested: DataFrame) -> DataFrame:
     return undecided.select(place).unionByName(known)
 
 
-def cells(text: bytes, ranges: list, min_bytes: int, width: int) -> pd.DataFrame:
+def cells(text: bytes, ranges: list, min_bytes: int, width: int) -> dict[str, np.ndarray]:
     """Cut ranges of passage starts into cells counted from their sampled place, and hash each cell.
 
     ``core`` is what all passages of a cell share, whether or not the text has
@@ -133,21 +152,19 @@ def cells(text: bytes, ranges: list, min_bytes: int, width: int) -> pd.DataFrame
     left = right - width + 1
     start, end = np.maximum(left, first[row]), np.minimum(right, last[row])
     sums = prefix_sums(np.frombuffer(text, dtype=np.uint8))
-    return pd.DataFrame({
+    return {
         "place": place[row], "first": start, "last": end,
         "core": stretch_hashes(sums, right, left + min_bytes).view(np.int64),
         "whole": stretch_hashes(sums, start, end + min_bytes).view(np.int64),
-    })
+    }
 
 
 def repeated_spans(texts: DataFrame, min_bytes: int, batches: int) -> DataFrame:
     """``key`` and ``spans`` (start and end, sorted) of the bytes that repeated passages cover."""
 
     def sample(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for frame in frames:
-            for key, text in zip(frame["key"], frame["text"], strict=True):
-                for part in sampled_suffixes(text, min_bytes):
-                    yield part.assign(key=key)
+        texts_ = (pair for frame in frames for pair in zip(frame["key"], frame["text"], strict=True))
+        yield from in_frames((key, part) for key, text in texts_ for part in sampled_suffixes(text, min_bytes))
 
     long_enough = texts.where(F.octet_length("text") >= min_bytes)
     ranges = "place long, first long, last long"
@@ -169,9 +186,8 @@ def repeated_spans(texts: DataFrame, min_bytes: int, batches: int) -> DataFrame:
         open_texts = stored((open_texts or long_enough).select("key", "text").join(per_text, "key"), "suffix-open-texts")
 
         def cut(frames: Iterator[pd.DataFrame], width: int = width) -> Iterator[pd.DataFrame]:
-            for frame in frames:
-                for r in frame.itertuples(index=False):
-                    yield cells(r.text, r.ranges, min_bytes, width).assign(key=r.key)
+            rows = (r for frame in frames for r in frame.itertuples(index=False))
+            yield from in_frames((r.key, cells(r.text, r.ranges, min_bytes, width)) for r in rows)
 
         cut_cells = stored(open_texts.mapInPandas(cut, f"key long, {ranges}, core long, whole long"), "suffix-cells")
         if width > 1:

@@ -20,7 +20,6 @@ from berthwise.functions.timefns import (
     utc_hour,
 )
 from berthwise.functions.weather import (
-    PAYLOAD_SCHEMA,
     is_json_object,
     reject_reason,
     weather_fields,
@@ -31,7 +30,6 @@ hour_bucket = utc_hour
 
 __all__ = [
     "EVENT_TIME_PATTERN",
-    "PAYLOAD_SCHEMA",
     "above",
     "baseline_risk",
     "epoch_seconds",

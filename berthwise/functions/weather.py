@@ -4,26 +4,37 @@ from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from berthwise.functions.timefns import col
 
-# The parts of a weather-service response body the model reads.
-PAYLOAD_SCHEMA = T.StructType(
-    [
-        T.StructField("wind", T.StructType([T.StructField("speed", T.DoubleType())])),
-        T.StructField("rain", T.StructType([T.StructField("1h", T.DoubleType())])),
-        T.StructField("message", T.StringType()),
-    ]
-)
-
 NO_WIND_REASON = "No wind data"
 INVALID_JSON_REASON = "invalid JSON"
 
 
+def json_type(value: Column) -> Column:
+    """The SQL type of a parsed JSON value, such as STRING or OBJECT<...>; empty when there is none."""
+    return F.coalesce(F.schema_of_variant(value), F.lit(""))
+
+
+def whole_json(payload: Column) -> Column:
+    """The parsed JSON value that is the whole text; NULL if text is missing or follows it.
+
+    The parser stops after the first value. Inside an object with a last field of
+    its own, that field is only found if nothing else stands between.
+    """
+    framed = F.try_parse_json(F.concat(F.lit('{"body": '), payload, F.lit(', "end": true}')))
+    return F.when(F.try_variant_get(framed, "$.end", "boolean"), F.try_variant_get(framed, "$.body", "variant"))
+
+
 def is_json_object(payload: str | Column) -> Column:
-    """True when the text is one complete, valid JSON object (cut-off text is not)."""
-    return F.coalesce(F.json_object_keys(col(payload)).isNotNull(), F.lit(False))
+    """True when the whole text is one valid JSON object (cut-off text, or more text after it, is not)."""
+    return json_type(whole_json(col(payload))).startswith("OBJECT")
+
+
+def json_number(body: Column, path: str) -> Column:
+    """The number at a path of a parsed JSON body; NULL when there is anything else."""
+    is_number = json_type(F.try_variant_get(body, path, "variant")).rlike("^(BIGINT|DOUBLE|FLOAT|DECIMAL)")
+    return F.when(is_number, F.try_variant_get(body, path, "double"))
 
 
 def weather_fields(payload: str | Column) -> Column:
@@ -31,18 +42,19 @@ def weather_fields(payload: str | Column) -> Column:
 
     A response is usable when it is a JSON object whose ``wind`` is an object
     (an empty one counts). Wind speed and one-hour rain default to 0 when they
-    are missing or null; both are NULL for unusable responses. ``message`` is
-    the top-level message of any JSON object.
+    are no numbers; both are NULL for unusable responses. ``message`` is the
+    top-level message of any JSON object, if it is a text.
     """
     p = col(payload)
-    parsed = F.from_json(p, PAYLOAD_SCHEMA)
-    obj = is_json_object(p)
-    usable = obj & parsed["wind"].isNotNull()
+    body = whole_json(p)
+    obj = json_type(body).startswith("OBJECT")
+    usable = obj & json_type(F.try_variant_get(body, "$.wind", "variant")).startswith("OBJECT")
+    message = F.try_variant_get(body, "$.message", "variant")
     return F.struct(
         usable.alias("usable"),
-        F.when(usable, F.coalesce(parsed["wind"]["speed"], F.lit(0.0))).alias("wind_speed"),
-        F.when(usable, F.coalesce(parsed["rain"]["1h"], F.lit(0.0))).alias("rain_1h"),
-        F.when(obj, parsed["message"]).alias("message"),
+        F.when(usable, F.coalesce(json_number(body, "$.wind.speed"), F.lit(0.0))).alias("wind_speed"),
+        F.when(usable, F.coalesce(json_number(body, "$.rain['1h']"), F.lit(0.0))).alias("rain_1h"),
+        F.when(obj & (json_type(message) == "STRING"), F.try_variant_get(body, "$.message", "string")).alias("message"),
         obj.alias("is_object"),
     )
 

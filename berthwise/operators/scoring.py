@@ -8,7 +8,6 @@ task) stay cheap.
 
 from __future__ import annotations
 
-import math
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, Window
@@ -123,11 +122,8 @@ def risk_status(df: DataFrame, cuts: tuple[float, float] = STATUS_CUTS) -> DataF
     return out.withColumn("final_status", risk_tier("total_system_risk", F.col("_lo"), F.col("_hi"))).drop("_lo", "_hi")
 
 
-def ewma_frame(decay: float, eps: float = 1e-20) -> int:
-    """Rows of history whose weight relative to the newest non-NULL value exceeds ``eps``."""
-    if decay <= 0.0:
-        return 0
-    return max(1, math.ceil(math.log(eps) / math.log(decay)))
+#: Rows whose running sums are taken together; their weights stay far from the limits of a double.
+EWMA_BLOCK = 64
 
 
 def temporal_risk(
@@ -143,31 +139,45 @@ def temporal_risk(
     ``y(t) = sum decay^(t-i) x(i) / sum decay^(t-i)`` over non-NULL ``x(i)``, ``i <= t``
     (``t`` counts rows). A NULL row ages earlier rows equally in both sums, so
     it repeats the previous output: ``y`` is evaluated at non-NULL rows only
-    and carried forward. At a non-NULL row, rows older than ``ewma_frame(decay)``
-    weigh less than 1e-20 of the newest one, so the bounded frame is exact to
-    double precision and never overflows.
+    and carried forward. All history counts.
 
-    Each non-NULL row sends its weighted value to the ``frame + 1`` positions
-    it contributes to; one grouped sum per position gives both sums. All of it
-    is hash-partitioned native aggregation.
+    Rows are summed in blocks: a running sum within each block, and for each
+    key one pass over its blocks' totals for what earlier blocks carry over.
     """
     if not 0.0 <= decay < 1.0:
         raise ValueError("decay must be in [0, 1)")
-    frame = ewma_frame(decay)
+    # A tiny decay gets shorter blocks, as weights within one reach decay ** -block.
+    block = EWMA_BLOCK if decay > 1e-3 else 1
     w = Window.partitionBy(key).orderBy(order)
-    x = F.col(value)
-    indexed = df.withColumn("_t", F.row_number().over(w))
-    terms = indexed.where(x.isNotNull() & ~F.isnan(x)).select(
-        key, "_t", x.alias("_x"), F.explode(F.sequence(F.lit(0), F.lit(frame))).alias("_k")
+    has_value = F.col(value).isNotNull() & ~F.isnan(value)
+    row = F.row_number().over(w) - 1
+    indexed = df.withColumn("_t", row).withColumns({"_b": F.floor(F.col("_t") / block), "_p": F.col("_t") % block})
+    growth = F.when(has_value, F.pow(F.lit(float(decay)), -F.col("_p")) if decay else F.lit(1.0)).otherwise(0.0)
+    inside = Window.partitionBy(key, "_b").orderBy("_t").rowsBetween(Window.unboundedPreceding, 0)
+    summed = indexed.withColumns(
+        {"_num": F.sum(growth * F.when(has_value, F.col(value)).otherwise(0.0)).over(inside), "_den": F.sum(growth).over(inside)}
     )
-    weight = F.pow(F.lit(float(decay)), F.col("_k"))
-    sums = terms.groupBy(key, (F.col("_t") + F.col("_k")).alias("_t")).agg(
-        F.sum(weight * F.col("_x")).alias("_num"), F.sum(weight).alias("_den")
+    at_end = F.lit(float(decay) ** (block - 1))
+    totals = summed.groupBy(key, "_b").agg(F.max_by(F.struct("_num", "_den"), "_t").alias("_s"))
+    totals = totals.select(key, F.struct("_b", (F.col("_s._num") * at_end).alias("num"), (F.col("_s._den") * at_end).alias("den")).alias("_s"))
+    per_key = totals.groupBy(key).agg(F.array_sort(F.collect_list("_s")).alias("_s"))
+    past = "array<struct<_b: bigint, _cnum: double, _cden: double>>"
+    start = F.struct(F.lit(0.0).alias("num"), F.lit(0.0).alias("den"), F.array().cast(past).alias("past"))
+    carry = F.aggregate(
+        "_s",
+        start,
+        lambda s, b: F.struct(
+            (b["num"] + s["num"] * decay**block).alias("num"),
+            (b["den"] + s["den"] * decay**block).alias("den"),
+            F.concat(s["past"], F.array(F.struct(b["_b"].alias("_b"), s["num"].alias("_cnum"), s["den"].alias("_cden")))).alias("past"),
+        ),
     )
-    joined = indexed.join(sums, [key, "_t"], "left")
-    at_value = F.when(x.isNotNull() & ~F.isnan(x), F.col("_num") / F.col("_den"))
+    carried_over = per_key.select(F.col(key).alias("_key"), F.inline(carry["past"])).withColumnRenamed("_b", "_cb")
+    joined = summed.join(carried_over, summed[key].eqNullSafe(F.col("_key")) & (F.col("_b") == F.col("_cb")))
+    # Both sums are scaled to the start of the block, which cancels out in the mean.
+    at_value = F.when(has_value, (F.col("_num") + F.col("_cnum") * decay) / (F.col("_den") + F.col("_cden") * decay))
     carried = F.last("_y", ignorenulls=True).over(w.rowsBetween(Window.unboundedPreceding, 0))
-    return joined.withColumn("_y", at_value).withColumn(out, carried).drop("_t", "_y", "_num", "_den")
+    return joined.withColumn("_y", at_value).withColumn(out, carried).select(*df.columns, out)
 
 
 def scored_rows(

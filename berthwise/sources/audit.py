@@ -5,7 +5,6 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 AUDIT_SCHEMA = T.StructType(
@@ -18,34 +17,18 @@ AUDIT_SCHEMA = T.StructType(
 )
 
 
-def _count_row(df: DataFrame, name: str) -> DataFrame:
-    return df.agg(F.count(F.lit(1)).alias("rows")).select(
-        F.lit(name).alias("dataset"),
-        F.lit(True).alias("readable"),
-        F.col("rows"),
-        (F.col("rows") == 0).alias("empty"),
-    )
-
-
 def audit_datasets(spark: SparkSession, datasets: Sequence[tuple[str, str]], fmt: str = "parquet") -> DataFrame:
     """One row per ``(name, location)``; a dataset that cannot be read gives
     ``readable = false`` with NULL counts and does not stop the others.
 
-    Each readable dataset contributes one global count, and all counts run in
-    one job through a union, so nothing but the per-dataset totals reaches the
-    driver.
+    Each dataset is counted by a job of its own, as one broken part file would
+    fail a common one. Only the counts reach the driver.
     """
-    parts: list[DataFrame] = []
-    unreadable: list[tuple] = []
+    found: list[tuple] = []
     for name, location in datasets:
         try:
-            df = spark.read.format(fmt).load(location)
-            df.schema  # resolves the files now, so a missing path fails here
-        except Exception:  # any failure to open a dataset is reported, not raised
-            unreadable.append((name, False, None, None))
-            continue
-        parts.append(_count_row(df, name))
-    result = spark.createDataFrame(unreadable, AUDIT_SCHEMA)
-    for part in parts:
-        result = result.unionByName(part)
-    return result
+            rows = spark.read.format(fmt).load(location).count()
+            found.append((name, True, rows, rows == 0))
+        except Exception:  # any failure to read a dataset is reported, not raised
+            found.append((name, False, None, None))
+    return spark.createDataFrame(found, AUDIT_SCHEMA)

@@ -44,9 +44,11 @@ def read_table(spark: SparkSession, base_dir: str, name: str, schema: T.StructTy
 def read_result_csv(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
     """Read a result written by :func:`write_csv`; infer types only when no schema is given.
 
-    Empty fields read back as NULL; times are read as UTC.
+    Empty fields read back as NULL; times are read as UTC. Text keeps its spaces
+    and line breaks.
     """
-    reader = spark.read.option("header", True).option("timeZone", "UTC")
+    reader = spark.read.option("header", True).option("timeZone", "UTC").option("multiLine", True)
+    reader = reader.option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).option("escape", '"')
     if schema is not None:
         return reader.schema(schema).csv(path)
     return reader.option("inferSchema", True).csv(path)
@@ -84,6 +86,9 @@ def write_csv(df: DataFrame, path: str, order_by: Sequence[str] | None = None) -
         .option("timestampFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX")
         .option("nullValue", "")
         .option("emptyValue", '""')
+        .option("escape", '"')
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
         .csv(path)
     )
 

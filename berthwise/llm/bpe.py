@@ -30,7 +30,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 #: Fragments whose ids a task keeps; beyond so many it starts afresh.
-KEPT_FRAGMENTS = 400_000
+KEPT_FRAGMENTS = 250_000
 
 
 def byte_letters() -> dict[int, str]:
@@ -58,11 +58,13 @@ class ForcedBoundaryBpe:
         #: Byte pairs that occur inside some token; any other pair is a certain cut.
         self.joined = {pair for t in bare for pair in zip(t, t[1:], strict=False)}
         self.kept: dict[str, tuple[int, ...]] = {}
+        self.kept_words: dict[str, tuple[int, ...]] = {}
 
     def encode(self, text: str) -> list[int]:
         kept = self.kept
         if len(kept) > KEPT_FRAGMENTS:
             kept.clear()
+            self.kept_words.clear()
         fragments = text.replace("\n", " ").split(" ")
         for new in {f for f in fragments if f not in kept}:
             kept[new] = tuple(self.encode_fragment(new))
@@ -79,16 +81,21 @@ class ForcedBoundaryBpe:
 
     def encode_plain(self, text: str) -> Iterator[int]:
         # Letter by letter: lower-casing a whole text would treat a final sigma by its context.
-        lowered = "".join(map(str.lower, unicodedata.normalize("NFC", text)))
+        lowered = text.lower() if text.isascii() else "".join(map(str.lower, unicodedata.normalize("NFC", text)))
         for word in self.words.findall(lowered):
-            symbols = [self.letters[b] for b in word.encode()]
-            start = 0
-            for cut in range(1, len(symbols) + 1):
-                if cut == len(symbols):
-                    yield from self.merge([*symbols[start:-1], symbols[-1] + self.end])
-                elif (symbols[cut - 1], symbols[cut]) not in self.joined:
-                    yield from self.merge(symbols[start:cut])
-                    start = cut
+            if (ids := self.kept_words.get(word)) is None:
+                ids = self.kept_words[word] = tuple(self.encode_word(word))
+            yield from ids
+
+    def encode_word(self, word: str) -> Iterator[int]:
+        symbols = [self.letters[b] for b in word.encode()]
+        start = 0
+        for cut in range(1, len(symbols) + 1):
+            if cut == len(symbols):
+                yield from self.merge([*symbols[start:-1], symbols[-1] + self.end])
+            elif (symbols[cut - 1], symbols[cut]) not in self.joined:
+                yield from self.merge(symbols[start:cut])
+                start = cut
 
     def merge(self, parts: list[str]) -> Iterator[int]:
         """Merge neighbours, lowest rank first and leftmost among equals, in n log n steps."""

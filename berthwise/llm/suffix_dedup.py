@@ -31,7 +31,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from berthwise.llm.byte_hash import prefix_sums, stretch_hashes
-from berthwise.llm.tables import stored
+from berthwise.llm.tables import maybe_among, stored
 
 GRAM_BYTES = 128
 CELL = 16
@@ -183,7 +183,9 @@ def repeated_spans(texts: DataFrame, min_bytes: int, batches: int) -> DataFrame:
     open_texts = None
     for width in (CELL, 1):
         per_text = undecided.groupBy("key").agg(F.collect_list(F.struct("place", "first", "last")).alias("ranges"))
-        open_texts = stored((open_texts or long_enough).select("key", "text").join(per_text, "key"), "suffix-open-texts")
+        per_text = stored(per_text, "suffix-undecided")
+        sought = maybe_among((open_texts or long_enough).select("key", "text"), "key", per_text)
+        open_texts = stored(sought.join(per_text, "key"), "suffix-open-texts")
 
         def cut(frames: Iterator[pd.DataFrame], width: int = width) -> Iterator[pd.DataFrame]:
             rows = (r for frame in frames for r in frame.itertuples(index=False))
@@ -235,10 +237,17 @@ def remove_repeats(docs: DataFrame, text_col: str = "text", min_bytes: int = 400
             rows.append((whole.decode(errors="ignore"), hashlib.sha256(whole).hexdigest(), [{"start": a, "end": b} for a, b in removed]))
         return pd.DataFrame(rows, columns=["text", "kept_sha256", "removed"])
 
-    joined = keyed.join(spans.select(F.col("key").alias("__key"), F.col("spans").alias("__spans")), "__key", "left")
-    joined = joined.withColumn("__cut", cut("__text", "__spans")).withColumn("__size", F.octet_length("__text").cast("long"))
+    spans = stored(spans.select(F.col("key").alias("__key"), F.col("spans").alias("__spans")), "suffix-spans")
+    hit = maybe_among(keyed, "__key", spans).join(spans, "__key", "left").withColumn("__cut", cut("__text", "__spans")).drop("__spans")
+    whole = F.struct(
+        F.coalesce(F.col(text_col).cast("string"), F.lit("")).alias("text"),
+        F.sha2("__text", 256).alias("kept_sha256"),
+        F.array().cast("array<struct<start: long, end: long>>").alias("removed"),
+    )
+    untouched = maybe_among(keyed, "__key", spans, "left_anti").withColumn("__cut", whole)
+    joined = hit.unionByName(untouched).withColumn("__size", F.octet_length("__text").cast("long"))
     new = {text_col: column("text"), "n_bytes": F.col("__size"), "kept_sha256": column("kept_sha256"), "removed": column("removed")}
-    return joined.withColumns(new).drop("__text", "__key", "__spans", "__cut", "__size")
+    return joined.withColumns(new).drop("__text", "__key", "__cut", "__size")
 
 
 def column(name: str) -> Column:

@@ -17,6 +17,7 @@ an empty text.
 from __future__ import annotations
 
 import functools
+import gc
 import heapq
 import json
 import unicodedata
@@ -31,6 +32,8 @@ from pyspark.sql import functions as F
 
 #: Fragments whose ids a task keeps; beyond so many it starts afresh.
 KEPT_FRAGMENTS = 250_000
+#: Letters up to which merging by plain search is faster than with a queue.
+SHORT_PIECE = 40
 
 
 def byte_letters() -> dict[int, str]:
@@ -59,12 +62,15 @@ class ForcedBoundaryBpe:
         self.joined = {pair for t in bare for pair in zip(t, t[1:], strict=False)}
         self.kept: dict[str, tuple[int, ...]] = {}
         self.kept_words: dict[str, tuple[int, ...]] = {}
+        #: By a piece between certain cuts and whether it ends a word.
+        self.kept_pieces: dict[tuple[str, bool], tuple[int, ...]] = {}
 
     def encode(self, text: str) -> list[int]:
         kept = self.kept
         if len(kept) > KEPT_FRAGMENTS:
             kept.clear()
             self.kept_words.clear()
+            self.kept_pieces.clear()
         fragments = text.replace("\n", " ").split(" ")
         for new in {f for f in fragments if f not in kept}:
             kept[new] = tuple(self.encode_fragment(new))
@@ -88,17 +94,36 @@ class ForcedBoundaryBpe:
             yield from ids
 
     def encode_word(self, word: str) -> Iterator[int]:
-        symbols = [self.letters[b] for b in word.encode()]
-        start = 0
-        for cut in range(1, len(symbols) + 1):
-            if cut == len(symbols):
-                yield from self.merge([*symbols[start:-1], symbols[-1] + self.end])
-            elif (symbols[cut - 1], symbols[cut]) not in self.joined:
-                yield from self.merge(symbols[start:cut])
-                start = cut
-
-    def merge(self, parts: list[str]) -> Iterator[int]:
-        """Merge neighbours, lowest rank first and leftmost among equals, in n log n steps."""
+        letters = "".join(map(self.letters.__getitem__, word.encode()))
+        joined = self.joined
+        cuts = [i for i, pair in enumerate(zip(letters, letters[1:], strict=False), 1) if pair not in joined]
+        for start, end in zip([0, *cuts], [*cuts, len(letters)], strict=True):
+            piece = letters[start:end], end == len(letters)
+            if (ids := self.kept_pieces.get(piece)) is None:
+                ids = self.kept_pieces[piece] = self.encode_piece(*piece)
+            yield from ids
+
+    def encode_piece(self, piece: str, ends_word: bool) -> tuple[int, ...]:
+        parts = [*piece[:-1], piece[-1] + self.end] if ends_word else list(piece)
+        merged = self.merge_short(parts) if len(parts) <= SHORT_PIECE else self.merge_long(parts)
+        return tuple(map(self.ids.__getitem__, merged))
+
+    def merge_short(self, parts: list[str]) -> list[str]:
+        """Merge neighbours, lowest rank first and leftmost among equals."""
+        rank, never = self.ranks.get, len(self.ranks)
+        ranks = [rank(pair, never) for pair in zip(parts, parts[1:], strict=False)]
+        while ranks and (lowest := min(ranks)) < never:
+            i = ranks.index(lowest)
+            parts[i : i + 2] = [parts[i] + parts[i + 1]]
+            del ranks[i]
+            if i:
+                ranks[i - 1] = rank((parts[i - 1], parts[i]), never)
+            if i < len(ranks):
+                ranks[i] = rank((parts[i], parts[i + 1]), never)
+        return parts
+
+    def merge_long(self, parts: list[str]) -> list[str]:
+        """What ``merge_short`` gives, in n log n steps."""
         left, right = list(range(-1, len(parts) - 1)), list(range(1, len(parts) + 1))
         queue = [(self.ranks[p], i, p) for i, p in enumerate(zip(parts, parts[1:], strict=False)) if p in self.ranks]
         heapq.heapify(queue)
@@ -113,7 +138,7 @@ class ForcedBoundaryBpe:
             for a, b in ((left[i], i), (i, right[i])):
                 if a >= 0 and b < len(parts) and (new := (parts[a], parts[b])) in self.ranks:
                     heapq.heappush(queue, (self.ranks[new], a, new))
-        return (self.ids[p] for p in parts if p)
+        return [p for p in parts if p]
 
     def decode(self, ids: list[int]) -> str:
         return " ".join(map(self.tokens.__getitem__, ids))
@@ -122,7 +147,10 @@ class ForcedBoundaryBpe:
 @functools.lru_cache(maxsize=2)
 def load_bpe(vocabulary_json: str) -> ForcedBoundaryBpe:
     """The model of a vocabulary, built once in each Python process."""
-    return ForcedBoundaryBpe(vocabulary_json)
+    bpe = ForcedBoundaryBpe(vocabulary_json)
+    # The vocabulary stays as long as the process does: garbage collection need not walk it again and again.
+    gc.freeze()
+    return bpe
 
 
 def encode_text(text: Column, vocabulary_json: str) -> Column:

@@ -22,25 +22,6 @@ def stored(df: DataFrame, purpose: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-#: Bitmaps of 32,768 bits that a key filter has: 4 MB together, however many keys it marks.
-FILTER_BITMAPS = 1024
-
-
-def maybe_among(rows: DataFrame, key: str, keys: DataFrame, how: str = "left_semi") -> DataFrame:
-    """``rows`` whose ``key`` is in ``keys``, and a few others; ``left_anti`` gives the remaining rows.
-
-    Before an exact join of a large table with few keys, this keeps most of the table
-    out of the shuffle. Keys share a bit if their hashes do, so none is missed.
-    """
-    place = F.pmod(F.xxhash64(key), F.lit(FILTER_BITMAPS << 15))
-    part, bit = F.shiftright(place, 15), place.bitwiseAND(F.lit((1 << 15) - 1))
-    marks = keys.select(part.alias("__part"), bit.alias("__bit")).repartition("__part")
-    marks = F.broadcast(marks.groupBy("__part").agg(F.bitmap_construct_agg("__bit").alias("__marks")))
-    byte = F.conv(F.hex(F.substr("__marks", F.shiftright(bit, 3).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
-    is_marked = F.getbit(byte, bit.bitwiseAND(F.lit(7)).cast("int")) == 1
-    return rows.join(marks, (part == F.col("__part")) & is_marked, how)
-
-
 def bounded_sample(rows: DataFrame, most: int, *key: str) -> DataFrame:
     """At most ``most`` rows, those whose ``key`` columns have the smallest hashes.
 

@@ -93,16 +93,20 @@ def fit_language_model(
             used, n = [], []
             for text in batch["text"]:
                 counts = subword_counts(text)
-                used.append(np.flatnonzero(counts).astype(np.int32))
-                n.append(counts[used[-1]])
+                buckets = np.flatnonzero(counts).astype(np.int32)
+                used.append(buckets.tobytes())
+                n.append(counts[buckets].tobytes())
             yield pd.DataFrame({"label": batch["label"], "used": used, "n": n})
 
-    examples = sample.mapInPandas(features, "label string, used array<int>, n array<float>").toPandas()
+    # As bytes, counts take a tenth of the memory that lists of numbers would take here.
+    examples = sample.mapInPandas(features, "label string, used binary, n binary").toPandas()
     if examples.empty:
         raise ValueError("no labelled text to learn languages from")
+    buckets = [np.frombuffer(used, dtype=np.int32) for used in examples["used"]]
     labels = tuple(sorted(examples["label"].unique()))
     target = examples["label"].map({x: i for i, x in enumerate(labels)}).to_numpy()
-    shares = [np.asarray(n) / np.sum(n) for n in examples["n"]]
+    counts = [np.frombuffer(n, dtype=np.float32) for n in examples["n"]]
+    shares = [n / n.sum() for n in counts]
     rng = np.random.default_rng(7)
     order = rng.permutation(len(examples))
     held = order[: len(order) // 5]
@@ -113,7 +117,7 @@ def fit_language_model(
     for epoch in range(epochs):
         rate = learning_rate * (1 - epoch / epochs)
         for i in rng.permutation(seen):
-            used, share = examples["used"][i], shares[i]
+            used, share = buckets[i], shares[i]
             mean = share @ embedding[used]
             error = softmax(mean @ weights + bias)
             error[target[i]] -= 1
@@ -123,7 +127,7 @@ def fit_language_model(
             # A bucket's share is small, so embeddings take a larger step than the softmax weights.
             embedding[used] -= 20 * rate * np.outer(share, pull)
     table = embedding @ weights
-    logits = np.array([shares[i] @ table[examples["used"][i]] + bias for i in (held if len(held) else seen)])
+    logits = np.array([shares[i] @ table[buckets[i]] + bias for i in (held if len(held) else seen)])
     truth = target[held if len(held) else seen]
 
     def loss(temperature: float) -> float:

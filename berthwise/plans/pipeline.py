@@ -21,14 +21,14 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 
-from berthwise import schemas
+from berthwise import __version__, schemas
 from berthwise.operators import dwell as dwell_ops
 from berthwise.operators import features as feature_ops
 from berthwise.operators import graph as graph_ops
 from berthwise.operators import ingest, scoring, zones
 from berthwise.operators import visits as visit_ops
 from berthwise.operators import weather as weather_ops
-from berthwise.plans.store import TableStore, default_store_root
+from berthwise.plans.store import TableStore, default_store_root, files_fingerprint
 from berthwise.sources.files import read_table
 
 STAGES = ("clean_positions", "weather_scores", "port_hour_features", "port_graph_risk", "port_risk_report")
@@ -82,18 +82,6 @@ def load_inputs(spark: SparkSession, base_dir: str) -> Inputs:
     )
 
 
-# Stage tables already built by this process, per store root, and a lock per root
-# so that concurrent queries on one session build a stage once.
-_BUILT: dict[str, set[str]] = {}
-_LOCKS: dict[str, threading.RLock] = {}
-_LOCKS_GUARD = threading.Lock()
-
-
-def _lock_for(root: str) -> threading.RLock:
-    with _LOCKS_GUARD:
-        return _LOCKS.setdefault(root, threading.RLock())
-
-
 @dataclass
 class RiskPipeline:
     spark: SparkSession
@@ -102,47 +90,46 @@ class RiskPipeline:
     params: ModelParams = field(default_factory=ModelParams)
     clock: dt.datetime | None = None
 
-    # ----------------------------------------------------------------- bookkeeping
-    @property
-    def _built(self) -> set[str]:
-        return _BUILT.setdefault(self.store.root, set())
+    #: Names the state of the inputs; stored stages built from another state are built anew.
+    inputs_id: str = ""
 
+    def __post_init__(self) -> None:
+        self.store.use_model(f"{__version__} {self.params} {self.inputs_id}")
+
+    # ----------------------------------------------------------------- bookkeeping
     def ensure(self, stage: str) -> None:
-        """Build ``stage`` (and what it needs) unless this process already stored it."""
-        with _lock_for(self.store.root):
-            if stage in self._built:
+        """Build ``stage`` (and what it needs) unless the store holds it."""
+        with self.store.lock:
+            if self.store.is_built(stage):
                 return
-            for s in STAGES[: STAGES.index(stage)]:
-                if s not in self._built:
-                    self._build(s)
+            self._build_missing(stage)
             self._build(stage)
 
+    def _build_missing(self, stage: str) -> None:
+        for s in STAGES[: STAGES.index(stage)]:
+            if not self.store.is_built(s):
+                self._build(s)
+
     def _build(self, stage: str) -> None:
-        with _lock_for(self.store.root):
-            getattr(self, f"_build_{stage}")()
-            self._built.add(stage)
+        with self.store.change():
             if stage in ("clean_positions", "weather_scores"):
-                self._built.discard("dwell")
+                self.store.forget("dwell")
             if stage == "clean_positions":
-                self._built.discard("visits")
-
-    def forget(self, table: str) -> None:
-        """Mark a derived table as stale after its input changed outside the stages."""
-        self._built.discard(table)
+                self.store.forget("visits")
+            getattr(self, f"_build_{stage}")()
+            self.store.mark_built(stage)
 
     def build(self, stage: str) -> DataFrame:
         """Rebuild ``stage`` now (upstream stages only if missing) and return its stored table."""
-        with _lock_for(self.store.root):
-            for s in STAGES[: STAGES.index(stage)]:
-                if s not in self._built:
-                    self._build(s)
+        with self.store.lock:
+            self._build_missing(stage)
             self._build(stage)
         return self.stage_table(stage)
 
     def run(self, until: str = STAGES[-1]) -> DataFrame:
         """Run the stages in order up to ``until`` (all by default), replacing every stored
-        table they write; returns the last stage's stored table."""
-        with _lock_for(self.store.root):
+        table they write; returns the last stage's stored table. Batches folded in before stay."""
+        with self.store.lock:
             for s in STAGES[: STAGES.index(until) + 1]:
                 self._build(s)
         return self.stage_table(until)
@@ -171,7 +158,12 @@ class RiskPipeline:
 
     def _build_weather_scores(self) -> None:
         responses = self.inputs.weather_responses
-        self.store.write("weather_rejects", weather_ops.weather_rejects(responses))
+        rejects = weather_ops.weather_rejects(responses)
+        if self.store.exists("weather_batches"):
+            batches = self.store.read("weather_batches")
+            rejects = rejects.unionByName(weather_ops.weather_rejects(batches)).dropDuplicates(["response_id"])
+            responses = responses.unionByName(batches)
+        self.store.write("weather_rejects", rejects)
         # An empty result leaves the previous weather table untouched.
         self.store.write("weather", weather_ops.weather_state(responses), skip_if_empty=True)
 
@@ -232,25 +224,27 @@ class RiskPipeline:
     def dwell(self) -> DataFrame:
         """Zoned pings with weather, stationary flag and dwell time.
 
-        Stored once per process (rebuilt when the clean pings or the weather
-        change), so the features stage and the congestion queries share one
+        Stored once (rebuilt when the clean pings or the weather change), so the features stage and the congestion queries share one
         shuffle of the pings instead of one each.
         """
-        with _lock_for(self.store.root):
+        with self.store.lock:
+            self.ensure("clean_positions")
             self.ensure("weather_scores")
-            if "dwell" not in self._built:
-                self.store.write(
-                    "dwell_pings", dwell_ops.dwell_pings(self.zoned(), self.weather(), self.params.speed_cut)
-                )
-                self._built.add("dwell")
+            if not self.store.is_built("dwell"):
+                pings = dwell_ops.dwell_pings(self.zoned(), self.weather(), self.params.speed_cut)
+                with self.store.change():
+                    self.store.write("dwell_pings", pings)
+                    self.store.mark_built("dwell")
         return self.store.read("dwell_pings")
 
     def visits(self) -> DataFrame:
-        """Port visits of every vessel, stored once per process (rebuilt with the clean pings)."""
-        with _lock_for(self.store.root):
-            if "visits" not in self._built or "clean_positions" not in self._built:
-                self.store.write("visits", visit_ops.vessel_port_visits(self.clean(), self.zone_index))
-                self._built.add("visits")
+        """Port visits of every vessel, stored once (rebuilt with the clean pings)."""
+        with self.store.lock:
+            self.ensure("clean_positions")
+            if not self.store.is_built("visits"):
+                with self.store.change():
+                    self.store.write("visits", visit_ops.vessel_port_visits(self.clean(), self.zone_index))
+                    self.store.mark_built("visits")
         return self.store.read("visits")
 
     def features(self) -> DataFrame:
@@ -268,15 +262,20 @@ class RiskPipeline:
 
 
 _PIPELINES: dict[str, RiskPipeline] = {}
+_PIPELINES_LOCK = threading.Lock()
 
 
 def pipeline_for(spark: SparkSession, inputs_dir: str, store_root: str | None = None) -> RiskPipeline:
     """The pipeline over the input tables in ``inputs_dir``, storing under ``store_root``
-    (by default a folder per input folder under ``spark.checkpoint.dir``)."""
+    (by default a folder per input folder under ``spark.checkpoint.dir``).
+
+    Stages that an earlier process stored are used as long as the input files are the same.
+    """
     root = store_root or default_store_root(spark, inputs_dir)
-    pipe = _PIPELINES.get(root)
-    if pipe is None or pipe.spark is not spark:
-        pipe = RiskPipeline(spark, load_inputs(spark, inputs_dir), TableStore(spark, root))
-        _PIPELINES[root] = pipe
-        _BUILT.pop(root, None)
+    with _PIPELINES_LOCK:
+        pipe = _PIPELINES.get(root)
+        if pipe is None or pipe.spark is not spark:
+            files = files_fingerprint(spark, [f"{inputs_dir.rstrip('/')}/{name}.parquet" for name in INPUT_TABLES])
+            pipe = RiskPipeline(spark, load_inputs(spark, inputs_dir), TableStore(spark, root), inputs_id=files)
+            _PIPELINES[root] = pipe
     return pipe

@@ -4,14 +4,26 @@ Stored tables go under a shared folder the cluster already names: the
 session's ``spark.checkpoint.dir`` (the same folder checkpoints use), or an
 explicit root passed by the caller. Nothing is written to machine-local
 temporary folders.
+
+Every write goes to a new folder, and a log names the folders that are current.
+Tables changed together become current with one entry of that log, so a job that
+fails half-way changes nothing, a later process goes on from what is stored, and
+a DataFrame read earlier stays readable. Folders that are no longer current stay
+until a retention rule of the storage removes them. A store has one writer at a time.
 """
 
 from __future__ import annotations
 
 import hashlib
+import threading
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from dataclasses import dataclass, field, replace
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import types as T
+from pyspark.sql import functions as F
 
 from berthwise.sources.files import write_parquet
 
@@ -40,31 +52,133 @@ def default_store_root(spark: SparkSession, inputs_dir: str) -> str:
     return f"{base.rstrip('/')}/{digest}"
 
 
+def files_fingerprint(spark: SparkSession, paths: list[str]) -> str:
+    """A fingerprint of the files under ``paths``: their names, sizes and times, not their contents."""
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(paths)
+    each = F.xxhash64("path", "length", "modificationTime").cast("decimal(38,0)")
+    r = files.agg(F.count(F.lit(1)).alias("n"), F.sum(each).alias("h")).first()
+    return f"{r['n']}:{r['h']}"
+
+
+LOG_SCHEMA = "version long, model string, tables map<string, array<string>>, built array<string>, batch string"
+
+
+@dataclass(frozen=True)
+class Snapshot:
+    """The folders of every current table, and the steps whose results they hold."""
+
+    version: int = 0
+    #: What the steps were built from: inputs, parameters and library version.
+    model: str = ""
+    tables: dict[str, list[str]] = field(default_factory=dict)
+    built: frozenset[str] = frozenset()
+
+
 class TableStore:
-    """Named Parquet tables under one root; writes replace, never append."""
+    """Named Parquet tables under one root, each in one or more folders."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self.lock = threading.RLock()
+        self._changing = False
+        self._now = self._latest()
 
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
 
-    def write(self, name: str, df: DataFrame, skip_if_empty: bool = False) -> bool:
-        """Replace table ``name``; with ``skip_if_empty`` an empty result leaves the old table."""
-        return write_parquet(df, self.path(name), skip_if_empty=skip_if_empty)
+    def _log(self) -> DataFrame | None:
+        try:
+            return self.spark.read.schema(LOG_SCHEMA).json(self.path("log"))
+        except AnalysisException as e:
+            if e.getCondition() != "PATH_NOT_FOUND":
+                raise
+            return None
+
+    def _latest(self) -> Snapshot:
+        log = self._log()
+        last = log.orderBy(F.desc("version")).first() if log is not None else None
+        if last is None:
+            return Snapshot()
+        return Snapshot(last["version"], last["model"], last["tables"], frozenset(last["built"]))
+
+    @contextmanager
+    def change(self, batch: str | None = None) -> Iterator[None]:
+        """What is written inside becomes current at the end, all at once; after an error, nothing does.
+
+        ``batch`` is recorded as applied with it.
+        """
+        with self.lock:
+            if self._changing:
+                yield
+                return
+            before, self._changing = self._now, True
+            try:
+                yield
+                if self._now != before or batch is not None:
+                    self._now = replace(self._now, version=before.version + 1)
+                    s = self._now
+                    entry = [(s.version, s.model, s.tables, sorted(s.built), batch)]
+                    self.spark.createDataFrame(entry, LOG_SCHEMA).coalesce(1).write.mode("append").json(self.path("log"))
+            except BaseException:
+                self._now = before
+                raise
+            finally:
+                self._changing = False
+
+    def applied(self, batch: str) -> bool:
+        log = self._log()
+        return log is not None and not log.where(F.col("batch") == batch).isEmpty()
+
+    # ----------------------------------------------------------------- steps
+    def is_built(self, step: str) -> bool:
+        return step in self._now.built
+
+    def mark_built(self, *steps: str) -> None:
+        with self.change():
+            self._now = replace(self._now, built=self._now.built | set(steps))
+
+    def forget(self, *steps: str) -> None:
+        """Marks steps as stale; they are built anew when next needed."""
+        with self.change():
+            self._now = replace(self._now, built=self._now.built - set(steps))
+
+    def use_model(self, model: str) -> None:
+        """Makes all steps stale if they were built from something else than ``model``."""
+        if self._now.model != model:
+            with self.change():
+                self._now = replace(self._now, model=model, built=frozenset())
+
+    # ----------------------------------------------------------------- tables
+    def _new_part(self, name: str, df: DataFrame) -> str:
+        part = f"{name}/{uuid.uuid4().hex}"
+        write_parquet(df, self.path(part))
+        return part
 
-    def read(self, name: str) -> DataFrame:
-        return self.spark.read.parquet(self.path(name))
+    def write(self, name: str, df: DataFrame, skip_if_empty: bool = False) -> bool:
+        """Replaces what the last ``write`` stored as ``name``; appended rows stay.
 
-    def exists(self, name: str) -> bool:
-        try:
-            self.spark.read.parquet(self.path(name)).schema
-        except Exception:  # a missing or unreadable table
+        With ``skip_if_empty`` an empty result leaves the old table.
+        """
+        if skip_if_empty and df.isEmpty():
             return False
+        with self.change():
+            parts = [self._new_part(name, df), *self._now.tables.get(name, [])[1:]]
+            self._now = replace(self._now, tables=self._now.tables | {name: parts})
         return True
 
-    def read_or_empty(self, name: str, schema: T.StructType) -> DataFrame:
-        if self.exists(name):
-            return self.read(name)
-        return self.spark.createDataFrame([], schema)
+    def append(self, name: str, df: DataFrame) -> DataFrame:
+        """Adds rows that later calls of ``write`` keep; returns them as stored."""
+        with self.change():
+            if not self.exists(name):
+                self.write(name, df.limit(0))
+            part = self._new_part(name, df)
+            self._now = replace(self._now, tables=self._now.tables | {name: [*self._now.tables[name], part]})
+        return self.spark.read.parquet(self.path(part))
+
+    def read(self, name: str) -> DataFrame:
+        with self.lock:
+            return self.spark.read.parquet(*[self.path(part) for part in self._now.tables[name]])
+
+    def exists(self, name: str) -> bool:
+        return name in self._now.tables

@@ -32,9 +32,9 @@ PINGS = [
 ]
 
 ZONES = [
-    ("PORT_A", "Port A", 51.5085, -0.1257, 50.0, 53.0, 1),
-    ("PORT_B", "Port B", 40.7128, -74.0060, 39.0, 42.0, 2),
-    ("PORT_C", "Port C", 34.0522, -118.2437, 33.0, 35.0, 3),
+    ("PORT_A", "Port A", 51.6, -0.2, 50.0, 53.0, 1),
+    ("PORT_B", "Port B", 40.6, -74.1, 39.0, 42.0, 2),
+    ("PORT_C", "Port C", 34.1, -118.3, 33.0, 35.0, 3),
 ]
 
 ROUTES = [(1, "PORT_C", "PORT_B", None, "coastal"), (2, "PORT_B", "PORT_A", None, "coastal"), (3, "PORT_C", "PORT_A", None, "coastal")]

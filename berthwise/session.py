@@ -31,8 +31,8 @@ def scale_conf(
 
     Scans split files into ``partition_bytes`` pieces; shuffles start with
     enough partitions for that size (capped) and adaptive execution merges the
-    small ones and splits skewed ones, so no task holds more than a few
-    hundred megabytes and spills stay rare.
+    small ones and splits skewed ones. Beyond 25 TB the cap lets tasks grow, to
+    about 1 GB at 100 TB, as more partitions would cost more in tiny blocks.
     """
     parts = max(8, min(max_partitions, -(-int(input_bytes) // partition_bytes)))
     return {

@@ -5,8 +5,10 @@ document its chances to belong to each domain. A document then gets a rate, the
 number of times it is expected to be used, so that the domains' expected totals of
 words match targets. The rates solve a least-squares problem with projected
 gradient steps: each step sums the domains' totals over all documents in Spark and
-moves every rate against the error, but not out of its bounds. A rate depends on
-its document's chances and the steps so far alone, so only the steps are kept.
+moves every rate against the error, but not out of its bounds, until the totals are
+within a tolerance of their targets or the bounds let them come no nearer. A rate
+depends on its document's chances and the steps so far alone, so only the steps are
+kept, and documents with equal chances are summed once.
 
 The classifier looks at a text's make-up: how many of its words are distinct, the
 shares of capitals and of symbols, and the mean length of a word, each in bins.
@@ -92,29 +94,47 @@ def domain_chances(features: DataFrame, labels: DataFrame, domains: list[str]) -
     return scaled.select("id", "n_words", chances.alias("chances"))
 
 
-def fit_rates(members: DataFrame, targets: dict[str, float], most: float = 1.0, steps: int = 12, pull: float = 0.02) -> DataFrame:
+def fit_rates(
+    members: DataFrame, targets: dict[str, float], most: float = 1.0, steps: int = 200, pull: float = 0.0, tolerance: float = 0.005
+) -> DataFrame:
     """``members`` (``n_words``, ``chances``) with ``rate`` from 0 to ``most``.
 
     ``targets`` are the domains' shares of as many words as there are, in the
-    order of ``chances``. ``pull`` weighs how much a rate is drawn to 1. A domain
-    that can't reach its target within the bounds comes as near as it can.
+    order of ``chances``. The fit ends when each total is within ``tolerance`` of its
+    target, as a share of it. A domain that can't reach its target within the
+    bounds comes as near as it can: then the fit ends when the totals stand still, or
+    after ``steps``. ``pull`` weighs how much a rate is drawn to 1.
     """
     shares = [t / sum(targets.values()) for t in targets.values()]
-    total = members.agg(F.sum("n_words")).first()[0] or 1
+    alike = stored(members.groupBy("chances").agg(F.sum("n_words").alias("n_words")), "equal-chances")
+    domains = range(len(shares))
+    chance = [F.get("chances", F.lit(k)) for k in domains]
+    products = [F.sum(F.col("n_words") * chance[k] * chance[m]) for k in domains for m in domains]
+    first = alike.agg(F.sum("n_words"), *(F.sum(F.col("n_words") * c) for c in chance), *products).first()
+    total = first[0] or 1
+    begun, shared = ([(x or 0) / total for x in part] for part in (first[1 : len(shares) + 1], first[len(shares) + 1 :]))
+    # Errors count relative to the larger of a domain's total and target: small domains move as fast as large ones.
+    scale = [1 / max(b, t, 1e-9) for b, t in zip(begun, shares, strict=True)]
+    # No step overshoots: this is at least the largest eigenvalue of the scaled products of chances.
+    bound = max(sum(shared[k * len(shares) + m] * math.sqrt(scale[k] * scale[m]) for m in domains) for k in domains) + pull
     moves: list[list[float]] = []
 
     def rate() -> Column:
         step = lambda r, m: F.greatest(
             F.lit(0.0),
-            F.least(F.lit(most), r - summed(F.zip_with("chances", m, lambda c, e: c * e)) - pull * (r - 1)),
+            F.least(F.lit(most), r - summed(F.zip_with("chances", m, lambda c, e: c * e)) - pull / (bound or 1) * (r - 1)),
         )
         return F.aggregate(constant(moves, "array<array<double>>"), F.lit(1.0), step)
 
-    for _ in range(steps):
-        used = [F.sum(F.col("n_words") * F.col("rate") * F.get("chances", F.lit(k))) for k in range(len(shares))]
-        sums = members.withColumn("rate", rate()).agg(*used).first()
-        # Errors relative to the larger of a domain's total and target: small domains move as fast as large ones.
-        moves.append([((s or 0) / total - t) / max((s or 0) / total, t, 1e-9) for s, t in zip(sums, shares, strict=True)])
+    sums, before = begun, None
+    while len(moves) < steps:
+        allowed = [tolerance * max(t, 0.001) for t in shares]
+        near = lambda others, part: all(abs(s - o) <= part * a for s, o, a in zip(sums, others, allowed, strict=True))
+        if near(shares, 1) or (before and near(before, 0.01)):
+            break
+        moves.append([(s - t) * w / (bound or 1) for s, t, w in zip(sums, shares, scale, strict=True)])
+        used = [F.sum(F.col("n_words") * F.col("rate") * c) for c in chance]
+        before, sums = sums, [(s or 0) / total for s in alike.withColumn("rate", rate()).agg(*used).first()]
     return members.withColumn("rate", rate())
 
 

@@ -21,6 +21,8 @@ from berthwise.llm.warc import read_warc, write_warc
 
 #: Shares of words that a training mix should take from well and poorly written text.
 QUALITY_TARGETS = {"good": 0.98, "poor": 0.02}
+#: How often a training mix may use one document, so that good text can make up for the poor text that goes.
+MOST_USES = 4.0
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -58,7 +60,7 @@ def token_digests(spark: SparkSession, folder: str, tokenizer_dir: str | None =
 def quality_mixing_rates(spark: SparkSession, folder: str) -> DataFrame:
     """How often to use each document so that the mix has the wanted shares of good and poor text."""
     labels = quality_domains(table(spark, folder, "labels"))
-    return mixing_rates(table(spark, folder, "documents"), labels, QUALITY_TARGETS)
+    return mixing_rates(table(spark, folder, "documents"), labels, QUALITY_TARGETS, MOST_USES)
 
 
 def document_languages(spark: SparkSession, folder: str) -> DataFrame:

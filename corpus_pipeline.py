@@ -13,7 +13,7 @@ from berthwise.llm.bpe import encode_text
 from berthwise.llm.language_id import fit_language_model, identify_languages
 from berthwise.llm.mixing import mixing_rates, quality_domains
 from berthwise.llm.near_duplicates import near_duplicate_groups
-from berthwise.llm.queries import QUALITY_TARGETS, table, word_vocabulary
+from berthwise.llm.queries import MOST_USES, QUALITY_TARGETS, table, word_vocabulary
 from berthwise.llm.suffix_dedup import remove_repeats
 from berthwise.llm.tables import stored
 
@@ -37,11 +37,15 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def mix_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keeps each document with its rate as the chance, drawn by a hash of its id."""
-    rates = mixing_rates(docs, quality_domains(table(spark, sf_dir, "labels")), QUALITY_TARGETS)
+    """Keeps documents so that good and poor text have their target shares of the words that stay.
+
+    None is repeated: a document's chance to stay is its rate relative to the highest
+    one, drawn by a hash of its id.
+    """
+    rates = mixing_rates(docs, quality_domains(table(spark, sf_dir, "labels")), QUALITY_TARGETS, MOST_USES)
+    highest = rates.agg(F.max("rate")).first()[0] or 1.0
     draw = F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) / 1_000_000
-    # Rates of documents that belong to well-represented text end at 1 but for rounding and soft chances.
-    dropped = rates.where((F.col("rate") < 0.95) & (draw >= F.col("rate"))).select("doc_id")
+    dropped = rates.where(draw >= F.col("rate") / highest).select("doc_id")
     return docs.join(dropped, "doc_id", "left_anti").select(docs.columns)
 
 

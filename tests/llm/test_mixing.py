@@ -1,8 +1,10 @@
 """Rates bring the domains' expected totals to their targets."""
 
+import pytest
 from pyspark.sql import functions as F
 
 from berthwise.llm.mixing import fit_rates, mixing_rates, quality_domains
+from berthwise.llm.queries import QUALITY_TARGETS, quality_mixing_rates
 from tests.conftest import data_dir
 
 
@@ -16,6 +18,14 @@ def test_totals_match_targets(spark):
     assert rated.agg(F.min("rate")).first()[0] >= 0
 
 
+@pytest.mark.parametrize("size", ["sf0.001", "sf0.01", "sf0.1"])
+def test_quality_mix_reaches_its_targets(spark, size):
+    rated = quality_mixing_rates(spark, data_dir(size))
+    used = [F.sum(F.col("n_words") * F.col("rate") * F.col("chances")[d]) / F.sum("n_words") for d in QUALITY_TARGETS]
+    for share, target in zip(rated.agg(*used).first(), QUALITY_TARGETS.values(), strict=True):
+        assert abs(share - target) <= 0.005 * target
+
+
 def test_unwanted_domains_go_and_good_documents_stay(spark):
     folder = data_dir("sf0.01")
     labels = spark.read.parquet(f"{folder}/labels.parquet")

@@ -17,6 +17,9 @@ from berthwise.llm.queries import MOST_USES, QUALITY_TARGETS, table, word_vocabu
 from berthwise.llm.suffix_dedup import remove_repeats
 from berthwise.llm.tables import stored
 
+#: Repeated passages of over 50 words go: 98 of 100 stretches of 51 words are at least as long as this.
+PASSAGE_BYTES = 256
+
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drops documents whose language can't be told."""
@@ -32,7 +35,7 @@ def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: st
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cuts passages that repeat across documents; drops documents of which nothing is left."""
-    cut = remove_repeats(docs).where("n_bytes = 0 or octet_length(text) > 0")
+    cut = remove_repeats(docs, min_bytes=PASSAGE_BYTES).where("n_bytes = 0 or octet_length(text) > 0")
     return cut.withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
 
 

@@ -1,6 +1,8 @@
 """Each stage does its part on what the one before kept."""
 
-from corpus_pipeline import STAGES
+import random
+
+from corpus_pipeline import STAGES, cut_repeated_passages
 from tests.conftest import data_dir
 
 
@@ -15,3 +17,14 @@ def test_stages(spark, scratch_dir):
         sizes.append(docs.count())
     assert sizes == sorted(sizes, reverse=True) and sizes[-1] > 0.5 * sizes[0]
     assert docs.where("n_tokens = 0").count() == docs.where("size(token_ids) = 0").count()
+
+
+def test_repeated_passages_of_51_words_go(spark):
+    # All words are made up for the test.
+    rng = random.Random(5)
+    words = lambda n: " ".join("".join(rng.choices("abcdefgh", k=5)) for _ in range(n))
+    passage = words(51)
+    own = [(words(30), words(30)) for _ in range(2)]
+    docs = spark.createDataFrame([(i, f"{a} {passage} {b}", 0) for i, (a, b) in enumerate(own)], "doc_id long, text string, n_chars long")
+    kept = {r.doc_id: r.text for r in cut_repeated_passages(spark, docs, "").collect()}
+    assert kept == {i: a + b for i, (a, b) in enumerate(own)}

@@ -11,8 +11,9 @@ threshold, and grouped if links connect them.
   elsewhere can't be linked and leave.
 * Each list is tied to its member with the most common sketch, often the others'
   origin, so the many lists of one group of copies become one group.
-* Groups are dealt into blocks. In a block, an overlap of sketches as small as linked
-  sets may have lets a pair through to the exact comparison of full sets. What
+* Groups are dealt into blocks. In a block, the smallest values of two sketches together
+  estimate their sets' similarity. An estimate as low as linked sets may have lets a
+  pair through to the exact comparison of full sets. What
   the group's first member doesn't link is compared with all its other blocks.
 
 Defined results: texts that are null or have no words have an empty set and are linked
@@ -35,6 +36,8 @@ from berthwise.llm.components import smallest_reachable
 from berthwise.llm.tables import stored
 
 SKETCH = 32
+#: Fills the sketches of small sets.
+NO_VALUE = np.uint64(2**64 - 1)
 #: Members of a group that are compared in one task.
 BLOCK = 256
 PIECE_BYTES = 1 << 20
@@ -78,6 +81,27 @@ def linked(common: np.ndarray, a: int, b: np.ndarray, percent: int) -> np.ndarra
     return 100 * common >= percent * (a + b - common)
 
 
+def padded_sketches(sets: list[np.ndarray]) -> np.ndarray:
+    sketches = np.full((len(sets), SKETCH), NO_VALUE, dtype=np.uint64)
+    for row, s in zip(sketches, sets, strict=True):
+        row[: min(SKETCH, len(s))] = s[:SKETCH]
+    return sketches
+
+
+def alike(own: np.ndarray, sketches: np.ndarray, percent: int) -> np.ndarray:
+    """Which of the padded ``sketches`` may be of sets that are linked with that of ``own``, a padded sketch too.
+
+    Of the smallest values of both sets together, the share that both hold estimates the similarity.
+    """
+    place = np.searchsorted(own, sketches)
+    both = (own[np.minimum(place, SKETCH - 1)] == sketches) & (sketches != NO_VALUE)
+    # A common value's rank in the union: those before it in either sketch, less those counted twice.
+    rank = place + np.arange(SKETCH) - np.cumsum(both, axis=1) + 1
+    union = (own != NO_VALUE).sum() + (sketches != NO_VALUE).sum(axis=1) - both.sum(axis=1)
+    least = np.array([least_shared(n, percent) for n in range(SKETCH + 1)])
+    return (both & (rank < SKETCH)).sum(axis=1) >= least[np.minimum(union, SKETCH)]
+
+
 def links_in_block(asked: pd.DataFrame, members: pd.DataFrame, percent: int) -> Iterator[tuple[int, int]]:
     """Links from rows of ``asked`` to ``members``; both have ``id`` and ``shingles``, ascending hashes as bytes."""
     sets = [np.frombuffer(s, dtype=np.uint64) for s in members["shingles"]]
@@ -85,12 +109,10 @@ def links_in_block(asked: pd.DataFrame, members: pd.DataFrame, percent: int) ->
     sizes = np.array([len(s) for s in sets])
     starts = np.concatenate(([0], np.cumsum(sizes)[:-1]))
     values, place = np.unique(np.concatenate(sets), return_inverse=True)
-    sketches = np.full((len(sets), SKETCH), np.iinfo(np.uint64).max, dtype=np.uint64)
-    for row, s in zip(sketches, sets, strict=True):
-        row[: min(SKETCH, len(s))] = s[:SKETCH]
+    sketches = padded_sketches(sets)
     for id_, data in zip(asked["id"], asked["shingles"], strict=True):
         own = np.frombuffer(data, dtype=np.uint64)
-        near = np.isin(sketches, own[:SKETCH]).sum(axis=1) >= least_shared(len(own), percent)
+        near = alike(padded_sketches([own])[0], sketches, percent)
         if not (near & (ids != id_)).any():
             continue
         has = np.zeros(len(values), dtype=np.int32)

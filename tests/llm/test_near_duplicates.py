@@ -3,6 +3,7 @@
 import random
 import re
 
+import numpy as np
 import pytest
 
 from berthwise.llm import near_duplicates
@@ -56,6 +57,18 @@ def test_equals_all_pairs(spark, monkeypatch, words, percent, block):
     assert all(r.kept == (r.doc_id == r.component_id) for r in out)
 
 
+def test_sketches_tell_half_equal_sets_from_linked_ones():
+    rng = np.random.default_rng(2)
+    draw = lambda n: rng.integers(0, 2**63, n, dtype=np.uint64)
+    passed = {}
+    for common, own in ((500, 450), (950, 50), (19, 1), (5, 0)):
+        shared = draw(common)
+        sets = [np.unique(np.concatenate((shared, draw(own)))) for _ in range(300)]
+        sketches = near_duplicates.padded_sketches(sets)
+        passed[common] = near_duplicates.alike(sketches[0], sketches[1:], 85).mean()
+    assert passed[500] < 0.1 and passed[950] == passed[19] == passed[5] == 1
+
+
 def test_odd_tables(spark):
     docs = spark.createDataFrame([(None, "a b c", 1), (4, "a b c", 1), (4, "a b c", 1), (5, "A B C", 1), (6, None, 1)], "doc_id long, text string, n long")
     out = near_duplicate_groups(docs)

@@ -13,8 +13,10 @@ threshold, and grouped if links connect them.
   origin, so the many lists of one group of copies become one group.
 * Groups are dealt into blocks. In a block, the smallest values of two sketches together
   estimate their sets' similarity. An estimate as low as linked sets may have lets a
-  pair through to the exact comparison of full sets. What
-  the group's first member doesn't link is compared with all its other blocks.
+  pair through to the exact comparison of full sets.
+* Members that their block doesn't connect with the group's main part are compared with
+  the other blocks, by sketches first. Full sets follow only for members of pairs that
+  pass, one pair of blocks at a time, so no task holds more than two blocks.
 
 Defined results: texts that are null or have no words have an empty set and are linked
 with nothing; texts with fewer words than a shingle have one shingle of them all.
@@ -40,7 +42,11 @@ SKETCH = 32
 NO_VALUE = np.uint64(2**64 - 1)
 #: Members of a group that are compared in one task.
 BLOCK = 256
+#: Blocks whose sketches are compared together.
+PACK = 8
 PIECE_BYTES = 1 << 20
+#: A member of a large group in packed form. ``visits`` tells that the group's main part doesn't hold it.
+MEMBER = np.dtype([("id", "<i8"), ("block", "<i4"), ("root", "<i8"), ("visits", "?"), ("sketch", "<u8", SKETCH)])
 LOWER = np.array([b + 32 if 65 <= b <= 90 else b for b in range(256)], dtype=np.uint8)
 IS_SPACE = np.isin(np.arange(256), (9, 10, 11, 12, 13, 32))
 PLACES = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0xD6E8FEB86659FD93, 0xA0761D6478BD642F], dtype=np.uint64)
@@ -124,6 +130,35 @@ def links_in_block(asked: pd.DataFrame, members: pd.DataFrame, percent: int) ->
             yield int(id_), int(other)
 
 
+def pack_members(frame: pd.DataFrame) -> pd.DataFrame:
+    """The members of one pack as a single row."""
+    members = np.zeros(len(frame), dtype=MEMBER)
+    for name in ("id", "block", "root", "visits"):
+        members[name] = frame[name]
+    members["sketch"] = padded_sketches([np.asarray(s, dtype=np.int64).view(np.uint64) for s in frame["sketch"]])
+    first = frame.iloc[0]
+    return pd.DataFrame({"star": [first["star"]], "pack": [first["pack"]], "visitors": [members["visits"].sum()], "members": [members.tobytes()]})
+
+
+def meetings(pair: pd.DataFrame, percent: int) -> pd.DataFrame:
+    """Which members of two packs need an exact comparison, by the two blocks that meet.
+
+    ``pair`` has a row that ``asks``, whose visitors are compared, and one that they are compared with.
+    """
+    asking, hosts = (np.frombuffer(pair.loc[pair["asks"] == a, "members"].iloc[0], dtype=MEMBER) for a in (True, False))
+    found: set[tuple[int, int, int, bool]] = set()
+    for own in asking[asking["visits"]]:
+        # Two visitors meet once, in the pair that the smaller id asks in.
+        open_ = (hosts["root"] != own["root"]) & (hosts["block"] != own["block"]) & (~hosts["visits"] | (hosts["id"] > own["id"]))
+        met = hosts[open_]
+        met = met[alike(own["sketch"], met["sketch"], percent)]
+        for block, id_ in zip(met["block"].tolist(), met["id"].tolist(), strict=True):
+            found.add((int(own["block"]), block, int(own["id"]), True))
+            found.add((int(own["block"]), block, id_, False))
+    out = pd.DataFrame(sorted(found), columns=["block", "other", "id", "visits"])
+    return out.assign(star=pair["star"].iloc[0]).astype({"block": "int32", "other": "int32", "id": "int64", "visits": "bool"})
+
+
 def spanning(links: Iterator[tuple[int, int]]) -> pd.DataFrame:
     """Of a block's links, only as many as connect what they connect."""
     parent: dict[int, int] = {}
@@ -200,16 +235,20 @@ def near_duplicate_groups(
 
     inside = members.groupBy("star", "block").applyInPandas(compare, "a long, b long")
     links = stored(inside, "near-links")
-    # Groups of several blocks: members that their own block doesn't connect with the first member meet all other blocks.
+    # Groups of several blocks: members that their own block doesn't connect with the main part meet all other blocks.
     large = dealt.where("blocks > 1").join(smallest_reachable(links), "id", "left")
     large = stored(large.withColumn("root", F.coalesce("root", "id")), "large-groups")
     most = large.groupBy("star", "root").count().groupBy("star").agg(F.max(F.struct("count", "root")).alias("top"))
-    outside = large.join(most.select("star", F.col("top.root").alias("main")), "star").where("root <> main")
-    visits = outside.withColumn("to", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).where("to <> block")
-    visits = visits.select("star", F.col("to").alias("block"), "id", F.lit(True).alias("visits"))
-    hosts = large.join(visits.select("star", "block").distinct(), ["star", "block"], "left_semi")
-    hosts = hosts.select("star", "block", "id", F.lit(False).alias("visits"))
-    across = visits.unionByName(hosts).join(sets, "id").groupBy("star", "block").applyInPandas(compare_visitors, "a long, b long")
+    packed = large.join(most.select("star", F.col("top.root").alias("main")), "star").join(classes.select("id", "sketch"), "id")
+    packed = packed.select("star", F.floor(F.col("block") / PACK).cast("int").alias("pack"), "id", "block", "root", (F.col("root") != F.col("main")).alias("visits"), "sketch")
+    packs = stored(packed.groupBy("star", "pack").applyInPandas(pack_members, "star long, pack int, visitors long, members binary"), "packed-groups")
+    others = packs.select("star", F.col("pack").alias("other"))
+    pairs = packs.where("visitors > 0").select("star", F.col("pack").alias("asking")).join(others, "star")
+    sides = F.explode(F.array(*(F.struct(F.col(c).alias("pack"), F.lit(c == "asking").alias("asks")) for c in ("asking", "other"))))
+    sides = pairs.select("star", "asking", "other", sides.alias("side")).select("star", "asking", "other", "side.*")
+    met = sides.join(packs.select("star", "pack", "members"), ["star", "pack"]).groupBy("star", "asking", "other")
+    met = met.applyInPandas(lambda pair: meetings(pair, percent), "block int, other int, id long, visits boolean, star long")
+    across = stored(met, "block-meetings").join(sets, "id").groupBy("star", "block", "other").applyInPandas(compare_visitors, "a long, b long")
 
     roots = smallest_reachable(links.unionByName(stored(across, "near-links")))
     named = classes.select("print", "n", F.col("id").alias("first")).join(roots.withColumnRenamed("id", "first"), "first", "left")

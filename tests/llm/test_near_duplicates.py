@@ -2,6 +2,8 @@
 
 import random
 import re
+import uuid
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -57,6 +59,31 @@ def test_equals_all_pairs(spark, monkeypatch, words, percent, block):
     assert all(r.kept == (r.doc_id == r.component_id) for r in out)
 
 
+def test_tasks_hold_two_blocks_at_most(spark, monkeypatch, scratch_dir):
+    monkeypatch.setattr(near_duplicates, "BLOCK", 20)
+    monkeypatch.setattr(near_duplicates, "PACK", 2)
+    compare = near_duplicates.links_in_block
+
+    def noted(asked, members, percent):
+        with open(f"{scratch_dir}/{uuid.uuid4().hex}", "w") as file:
+            file.write(f"{len(asked)} {len(members)}")
+        return compare(asked, members, percent)
+
+    monkeypatch.setattr(near_duplicates, "links_in_block", noted)
+    # Made-up texts that share a template of over half their words, and a few linked pairs among them.
+    rng = random.Random(4)
+    words = lambda n: ["".join(rng.choices("abcdefgh", k=6)) for _ in range(n)]
+    template = words(120)
+    texts = [template + words(60) for _ in range(300)]
+    texts += [t[:-2] + words(2) for t in texts[:40]]
+    texts = [" ".join(t) for t in texts]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    out = near_duplicate_groups(docs, words=3, percent=85).orderBy("doc_id").collect()
+    assert [(r.n_shingles, r.component_id) for r in out] == brute_force(texts, 3, 85)
+    sizes = [tuple(map(int, p.read_text().split())) for p in Path(scratch_dir).iterdir()]
+    assert len(sizes) > 20 and max(max(s) for s in sizes) <= 50
+
+
 def test_sketches_tell_half_equal_sets_from_linked_ones():
     rng = np.random.default_rng(2)
     draw = lambda n: rng.integers(0, 2**63, n, dtype=np.uint64)

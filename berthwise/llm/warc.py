@@ -11,8 +11,8 @@ Of pages with equal payloads, the one with the smallest id is a ``response``
 record; the others are ``revisit`` records that name it and hold no payload.
 
 Defined results: a null payload is written as an empty one, a null address as an
-empty header. Rows that repeat a page id are each written. An empty table gives an
-empty manifest.
+empty header. Rows that repeat a page id are each written. Rows without an id are
+``response`` records that no revisit names. An empty table gives an empty manifest.
 """
 
 from __future__ import annotations
@@ -63,6 +63,8 @@ def write_warc(
     low, high = pages.agg(F.min("page_id"), F.max("page_id")).first()
     width = max(1, -(-((high or 0) - (low or 0) + 1) // CELLS))
     cell = F.floor((F.col("page_id") - (low or 0)) / width).cast("int")
+    # Pages without an id are spread over the shards by their content.
+    spread = F.pmod(F.xxhash64("url", "payload"), F.lit((high or 0) - (low or 0) + 1)) + (low or 0)
     sizes = dict(digests.groupBy(cell.alias("cell")).agg(F.sum(F.col("size") + 500)).collect())
     shards, total = [], 0
     for c in range(CELLS):
@@ -71,10 +73,12 @@ def write_warc(
     shard = F.element_at(F.array(*map(F.lit, shards)), cell + 1).alias("shard")
 
     # A page's decision and its payload travel as two rows, sorted next to each other: payloads are shuffled once.
-    decisions = revisits.select("page_id", F.lit(0).alias("kind"), F.col("first_id").alias("refers_to"), F.lit("").alias("url"), F.lit(b"").alias("payload"))
-    bodies = pages.select("page_id", F.lit(1).alias("kind"), F.lit(None).cast("long").alias("refers_to"), "url", "payload")
-    rows = decisions.unionByName(bodies).where("page_id is not null").select(shard, "*")
-    rows = rows.repartitionByRange(max(1, shards[-1] + 1), "shard").sortWithinPartitions("shard", "page_id", "kind", "url", "payload")
+    # A decision holds its payload's digest, as pages with one id may differ.
+    named = F.col("page_id").isNotNull()
+    decisions = revisits.select("page_id", F.lit(True).alias("named"), F.lit(0).alias("kind"), F.col("first_id").alias("refers_to"), F.lit("").alias("url"), F.col("digest").alias("payload"))
+    bodies = pages.select(F.coalesce("page_id", spread).alias("page_id"), named.alias("named"), F.lit(1).alias("kind"), F.lit(0).cast("long").alias("refers_to"), "url", "payload")
+    rows = decisions.unionByName(bodies).select(shard, "*")
+    rows = rows.repartitionByRange(max(1, shards[-1] + 1), "shard").sortWithinPartitions("shard", "page_id", "named", "kind", "url", "payload")
 
     def write(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         records = (r for batch in batches for r in batch.itertuples(index=False))
@@ -90,17 +94,21 @@ def write_shard(folder: str, shard: int, rows: Iterator, captured_at: str, file_
     store, root = fs.FileSystem.from_uri(folder)
     store.create_dir(root)
     attempt, out, number, records, size = uuid.uuid4().hex, None, 0, 0, 0
-    refers_to: dict[int, int] = {}
+    refers_to: dict[bytes, int] = {}
+    decided = None
     name = temporary = ""
     for row in rows:
         if row.kind == 0:
-            refers_to = {row.page_id: int(row.refers_to)}
+            if decided != row.page_id:
+                decided, refers_to = row.page_id, {}
+            refers_to[row.payload] = row.refers_to
             continue
         if out is None:
             name, records, size = f"pages-{shard:06d}-{number:05d}.warc.gz", 0, 0
             temporary = f"{root}/.{name}.{attempt}"
             out = store.open_output_stream(temporary, compression=None)
-        record = gzip_member(warc_record(row.page_id, row.url or "", row.payload, refers_to.get(row.page_id), captured_at))
+        first = refers_to.get(hashlib.sha1(row.payload).digest()) if row.named and row.page_id == decided else None
+        record = gzip_member(warc_record(row.page_id if row.named else None, row.url or "", row.payload, first, captured_at))
         out.write(record)
         records, size = records + 1, size + len(record)
         if size >= file_bytes:
@@ -123,20 +131,20 @@ def payload_digest(payload: bytes) -> str:
     return base64.b32encode(hashlib.sha1(payload).digest()).decode()
 
 
-def record_id(page_id: int) -> str:
+def record_id(page_id: int | str) -> str:
     return f"<urn:uuid:{uuid.uuid5(uuid.NAMESPACE_URL, f'page:{page_id}')}>"
 
 
-def warc_record(page_id: int, url: str, payload: bytes, refers_to: int | None, captured_at: str) -> bytes:
+def warc_record(page_id: int | None, url: str, payload: bytes, refers_to: int | None, captured_at: str) -> bytes:
     block = f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {len(payload)}\r\n\r\n".encode()
     headers = {
         "WARC-Type": "response" if refers_to is None else "revisit",
-        "WARC-Record-ID": record_id(page_id),
+        "WARC-Record-ID": record_id(f"{url} {payload_digest(payload)}" if page_id is None else page_id),
         "WARC-Date": captured_at,
         # Characters that would break the header line, or that quoting uses itself, are quoted.
         "WARC-Target-URI": quote(url, safe="!#$&'()*+,/:;=?@[]~ "),
         "WARC-Payload-Digest": f"sha1:{payload_digest(payload)}",
-        "X-Page-ID": str(page_id),
+        "X-Page-ID": "" if page_id is None else str(page_id),
     }
     if refers_to is None:
         block += payload
@@ -167,9 +175,9 @@ def read_warc(spark: SparkSession, folder: str) -> DataFrame:
                     rows.append(row)
                     held += len(row[-1] or b"") + 500
                     if held > 8 << 20:
-                        yield pd.DataFrame(rows, columns=RECORD_COLUMNS)
+                        yield pd.DataFrame(rows, columns=RECORD_COLUMNS, dtype=object)
                         rows, held = [], 0
-                yield pd.DataFrame(rows, columns=RECORD_COLUMNS)
+                yield pd.DataFrame(rows, columns=RECORD_COLUMNS, dtype=object)
 
     return files.repartition(F.col("file")).mapInPandas(read, RECORD_SCHEMA)
 
@@ -193,7 +201,7 @@ def read_records(stream: BinaryIO) -> Iterator[tuple]:
         length = int(read_headers(iter(http.split(b"\r\n")[1:]))["Content-Length"])
         revisit = headers["WARC-Type"] == "revisit"
         yield (
-            int(headers["X-Page-ID"]), unquote(headers["WARC-Target-URI"]), headers["WARC-Type"],
+            int(headers["X-Page-ID"]) if headers["X-Page-ID"] else None, unquote(headers["WARC-Target-URI"]), headers["WARC-Type"],
             int(headers["X-Refers-To-Page-ID"]) if revisit else None,
             headers["WARC-Payload-Digest"].removeprefix("sha1:"), length, None if revisit else payload,
         )

@@ -39,6 +39,16 @@ def test_files_are_deterministic_and_small_payloads_stay(spark, scratch_dir):
     assert types[8] == types[9] == "response" and types[5] == "revisit"
 
 
+def test_pages_with_one_id_or_none_are_all_written(spark, scratch_dir):
+    rows = [(1, "a", "one", ""), (2, "b", "one", ""), (2, "c", "two", ""), (None, "d", "one", ""), (None, "e", "three", ""), (2**60 + 1, "f", "one", "")]
+    write_warc(spark.createDataFrame(rows, SCHEMA), f"file://{scratch_dir}/w")
+    back = {r.url: (r.page_id, r.refers_to, r.payload) for r in read_warc(spark, f"file://{scratch_dir}/w").collect()}
+    assert back == {
+        "a": (1, None, b"one"), "b": (2, 1, None), "c": (2, None, b"two"),
+        "d": (None, None, b"one"), "e": (None, None, b"three"), "f": (2**60 + 1, 1, None),
+    }
+
+
 def test_empty_table(spark, scratch_dir):
     assert write_warc(spark.createDataFrame([], SCHEMA), f"file://{scratch_dir}/e").count() == 0
     assert read_warc(spark, f"file://{scratch_dir}/e").count() == 0

@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from berthwise.llm.bpe import decode_ids, encode_text
+from berthwise.llm.fill_in_middle import fill_in_middle, restored
 from berthwise.llm.language_id import fit_language_model, identify_languages
 from berthwise.llm.mixing import mixing_rates, quality_domains
 from berthwise.llm.near_duplicates import near_duplicate_groups
@@ -18,6 +19,7 @@ from berthwise.llm.tables import new_folder
 from berthwise.llm.top_k import exact_top_k, whole_steps
 from berthwise.llm.toxicity import fit_toxicity_model, score_toxicity
 from berthwise.llm.warc import read_warc, write_warc
+from berthwise.llm.word_windows import remove_repeated_windows
 
 #: Shares of words that a training mix should take from well and poorly written text.
 QUALITY_TARGETS = {"good": 0.98, "poor": 0.02}
@@ -109,3 +111,19 @@ def nearest_by_cosine(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's group of near duplicates: three-word shingles, a similarity of 0.85."""
     return near_duplicate_groups(table(spark, folder, "documents"), words=3, percent=85)
+
+
+def middle_last_digests(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document as a fill-in-the-middle text: its form, and hashes of it and of the text restored from it."""
+    out = fill_in_middle(table(spark, folder, "documents"))
+    return out.select(
+        "doc_id", "n", "form", "prefix_chars", "middle_chars",
+        F.sha2("output", 256).alias("output_sha256"),
+        F.sha2(restored(F.col("output"), F.col("form")), 256).alias("restored_sha256"),
+    )
+
+
+def repeated_word_windows(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's words, and how many of them stand in 13 words that an earlier document has too."""
+    cut = remove_repeated_windows(table(spark, folder, "documents"), size=13)
+    return cut.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))

@@ -9,11 +9,11 @@ that also starts in a document with a smaller id goes, so the first document kee
    bits, to find the smallest id of each. No repeated window is lost in step 1, and
    only these few travel. Within a partition just its first document of a window is
    sent, so a window that all documents share costs one entry per partition.
-3. The places found go to their documents, whose words are cut there.
+3. The windows found are gathered by document into runs of words, which are cut there.
 
 The merged sketch goes to all tasks. It has about 8 bits for each word, but 64 MB at
 most, which suits some hundred million words. Beyond, more windows are grouped that
-occur only once; results stay the same and the shuffle grows towards 17 bytes a window.
+occur only once; results stay the same and the shuffle grows towards 14 bytes a window.
 
 Defined results: null texts have no words. Rows without an id come after all others.
 Documents with equal ids, and repeats within a document, remove nothing from each other.
@@ -110,9 +110,11 @@ def cells(hashes: np.ndarray, bits: int) -> list[np.ndarray]:
     return [((hashes >> np.uint64(row * 32)) & np.uint64((1 << bits) - 1)).astype(np.int64) for row in range(DEPTH)]
 
 
-def to_gaps(places: np.ndarray) -> bytes:
-    """Ascending numbers as the gaps between them, a byte for each 255 and one for the rest."""
+def to_gaps(places: np.ndarray, runs: np.ndarray | None = None) -> bytes:
+    """Numbers that ascend, if only within runs, as the gaps between them: a byte for each 255 and one for the rest."""
     gaps = np.diff(places, prepend=0)
+    if runs is not None:
+        gaps[runs] = places[runs]
     full = gaps // 255
     out = np.full(len(gaps) + int(full.sum()), 255, dtype=np.uint8)
     out[np.arange(len(gaps)) + np.cumsum(full)] = gaps % 255
@@ -124,6 +126,13 @@ def from_gaps(data: bytes) -> np.ndarray:
     return np.cumsum(gaps, dtype=np.int64)[gaps < 255]
 
 
+def from_run_gaps(data: bytes, lengths: np.ndarray) -> np.ndarray:
+    """Numbers that ascend within runs of these lengths."""
+    total = np.concatenate([[0], from_gaps(data)])
+    ends = np.cumsum(lengths)
+    return total[1:] - np.repeat(total[ends - lengths], lengths)
+
+
 def partition_sketch(hashes: np.ndarray, bits: int) -> Iterator[pa.RecordBatch]:
     """A partition's counts, block by block: its cells in order, each up to twice."""
     block_bits = min(bits, BLOCK_BITS)
@@ -218,59 +227,79 @@ class Windows:
         return out
 
 
-def by_document(found: Windows) -> tuple[np.ndarray, np.ndarray]:
-    """Where the runs of windows of one document start, and their lengths."""
-    new = np.concatenate([found.ids[:1] == found.ids[:1], (found.ids[1:] != found.ids[:-1]) | (found.keys[1:] != found.keys[:-1])])
-    starts = np.flatnonzero(new)
-    return starts, np.diff(starts, append=len(new))
+    def runs(self) -> np.ndarray:
+        """Where the windows of another document, or of another copy of the same row, start."""
+        new = (self.ids[1:] != self.ids[:-1]) | (self.keys[1:] != self.keys[:-1]) | (self.places[1:] < self.places[:-1])
+        return np.flatnonzero(np.concatenate([self.ids[:1] == self.ids[:1], new]))
+
+    def packed(self, part: int, hashed: bool) -> pa.RecordBatch:
+        """All as one row, to be sent to the group ``part``."""
+        runs = self.runs()
+        row = {
+            "hashes": self.hashes.tobytes() if hashed else b"",
+            "more": self.more.tobytes() if hashed else b"",
+            "ids": self.ids[runs].tobytes(),
+            "keys": self.keys[runs].tobytes(),
+            "lengths": np.diff(runs, append=len(self.ids)).astype(np.uint32).tobytes(),
+            "places": to_gaps(self.places, runs),
+        }
+        return pa.RecordBatch.from_pydict({"part": pa.array([part], pa.int64()), **{k: [v] for k, v in row.items()}})
+
+    @staticmethod
+    def unpacked(row: dict) -> Windows:
+        lengths = np.frombuffer(row["lengths"], np.uint32).astype(np.int64)
+        ids, keys = (np.repeat(np.frombuffer(row[k], np.int64), lengths) for k in ("ids", "keys"))
+        hashes, more = np.frombuffer(row["hashes"], np.uint64), np.frombuffer(row["more"], np.uint32)
+        if not len(hashes):
+            hashes, more = np.zeros(len(ids), np.uint64), np.zeros(len(ids), np.uint32)
+        return Windows(hashes, more, ids, keys, from_run_gaps(row["places"], lengths))
+
 
+PACKED = "part long, hashes binary, more binary, ids binary, keys binary, lengths binary, places binary"
 
-def candidate_rows(found: Windows, groups: int) -> Iterator[pa.RecordBatch]:
+
+def sent_by_hash(found: Windows, groups: int) -> Iterator[pa.RecordBatch]:
     """Sends windows to the group of their hash. Those with an earlier document at hand need no answer."""
     settled = found.ids > found.smallest_ids()
     group = (found.hashes % np.uint64(groups)).astype(np.int64)
     order = np.lexsort((settled, group))
     cuts = np.flatnonzero(np.diff(group[order] * 2 + settled[order], prepend=-1))
     for start, end in zip(cuts, [*cuts[1:], len(order)], strict=True):
-        part = found.take(order[start:end])
-        runs, lengths = by_document(part)
-        open_ = not settled[order[start]]
-        row = {
-            "hashes": part.hashes.tobytes() if open_ else b"",
-            "more": part.more.tobytes() if open_ else b"",
-            "ids": part.ids[runs].tobytes(),
-            "keys": part.keys[runs].tobytes(),
-            "lengths": lengths.astype(np.uint32).tobytes(),
-            "places": part.places.tobytes(),
-        }
-        yield pa.RecordBatch.from_pydict({"part": pa.array([group[order[start]]], pa.int64()), **{k: [v] for k, v in row.items()}})
-
-
-def repeats_in_group(rows: pa.Table) -> pa.Table:
-    """The windows of one group that an earlier document has, as their places by document."""
-    settled, in_question = [], []
-    for row in rows.drop_columns("part").to_pylist():
-        lengths = np.frombuffer(row["lengths"], np.uint32)
-        ids, keys = (np.repeat(np.frombuffer(row[k], np.int64), lengths) for k in ("ids", "keys"))
-        places = np.frombuffer(row["places"], np.uint32)
-        hashes, more = np.frombuffer(row["hashes"], np.uint64), np.frombuffer(row["more"], np.uint32)
-        if len(hashes):
-            in_question.append(Windows(hashes, more, ids, keys, places))
-        else:
-            none = np.zeros(len(places), np.uint8)
-            settled.append(Windows(none, none, ids, keys, places))
-    if in_question:
-        all_ = Windows.joined(in_question)
-        settled.append(all_.take(all_.ids > all_.smallest_ids()))
-    found = Windows.joined(settled)
-    starts, lengths = by_document(found)
-    offsets = np.concatenate([[0], np.cumsum(lengths)]).astype(np.int32) * 4
-    places = pa.BinaryArray.from_buffers(pa.binary(), len(starts), [None, pa.py_buffer(offsets), pa.py_buffer(found.places.tobytes())])
-    return pa.table({"id": found.ids[starts], "key": found.keys[starts], "places": places})
+        yield found.take(order[start:end]).packed(group[order[start]], hashed=not settled[order[start]])
+
+
+def sent_by_document(rows: pa.Table, groups: int) -> pa.Table:
+    """Of one group of hashes, the windows that an earlier document has, each sent to the group of its own document."""
+    parts = [(bool(row["hashes"]), Windows.unpacked(row)) for row in rows.to_pylist()]
+    open_ = [w for hashed, w in parts if hashed]
+    found = [w for hashed, w in parts if not hashed]
+    if open_:
+        all_ = Windows.joined(open_)
+        found.append(all_.take(all_.ids > all_.smallest_ids()))
+    all_ = Windows.joined(found)
+    group = all_.keys % groups
+    order = np.argsort(group, kind="stable")
+    cuts = np.flatnonzero(np.diff(group[order], prepend=-1))
+    sent = [all_.take(order[a:b]).packed(group[order[a]], hashed=False) for a, b in zip(cuts, [*cuts[1:], len(order)], strict=True)]
+    return pa.Table.from_batches(sent, rows.schema)
+
+
+def spans_by_document(rows: pa.Table, size: int) -> pa.Table:
+    """One row for each document: where runs of words under its repeated windows start and end."""
+    found = Windows.joined([Windows.unpacked(row) for row in rows.to_pylist()])
+    found = found.take(np.lexsort((found.places, found.keys, found.ids)))
+    runs = found.runs()
+    apart = np.diff(found.places, prepend=0) > size
+    apart[runs] = True
+    first = np.flatnonzero(apart)
+    last = np.concatenate([first[1:], [len(apart)]])[: len(first)] - 1
+    offsets = pa.array(np.searchsorted(first, np.append(runs, len(apart))), pa.int32())
+    lists = [pa.ListArray.from_arrays(offsets, pa.array(x, pa.int64())) for x in (found.places[first], found.places[last] + size)]
+    return pa.table({"id": found.ids[runs], "key": found.keys[runs], "starts": lists[0], "ends": lists[1]})
 
 
 def repeated_windows(docs: DataFrame, size: int) -> DataFrame:
-    """``id``, ``key`` and ``places``: for each document, the words at which repeated windows start."""
+    """``id``, ``key``, ``starts`` and ``ends``: for each document with repeated windows, the runs of words under them."""
     n = (docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // 6
     bits = min(MOST_BITS, max(LEAST_BITS, (4 * n).bit_length()))
     sketch = docs.sparkSession.sparkContext.broadcast(repeated_cells(docs, size, bits))
@@ -288,28 +317,29 @@ def repeated_windows(docs: DataFrame, size: int) -> DataFrame:
                 starts = starts[maybe]
                 more = (window_hashes(by_word, size, FACTORS[1])[starts] >> np.uint64(32)).astype(np.uint32)
                 ids, keys = (part.column(c).to_numpy()[words.doc[starts]] for c in ("id", "key"))
-                gathered.append(Windows(hashes[maybe], more, ids, keys, words.places()[starts].astype(np.uint32)))
+                gathered.append(Windows(hashes[maybe], more, ids, keys, words.places()[starts]))
                 if sum(len(w.ids) for w in gathered) >= GATHERED:
-                    yield from candidate_rows(Windows.joined(gathered), groups)
+                    yield from sent_by_hash(Windows.joined(gathered), groups)
                     gathered = []
         if gathered:
-            yield from candidate_rows(Windows.joined(gathered), groups)
+            yield from sent_by_hash(Windows.joined(gathered), groups)
 
-    rows = "part long, hashes binary, more binary, ids binary, keys binary, lengths binary, places binary"
-    found = docs.select("id", "key", "text").mapInArrow(find, rows)
-    return found.groupBy("part").applyInArrow(repeats_in_group, "id long, key long, places binary")
+    found = docs.select("id", "key", "text").mapInArrow(find, PACKED)
+    repeated = found.groupBy("part").applyInArrow(lambda rows: sent_by_document(rows, groups), PACKED)
+    return repeated.groupBy("part").applyInArrow(
+        lambda rows: spans_by_document(rows, size), "id long, key long, starts array<long>, ends array<long>"
+    )
 
 
-def cut_words(batch: pa.RecordBatch, size: int) -> pa.RecordBatch:
-    """Leaves out the words under the given windows; a space joins those that stay."""
+def cut_words(batch: pa.RecordBatch) -> pa.RecordBatch:
+    """Leaves out the runs of words from ``starts`` to ``ends``; a space joins those that stay."""
     words = words_of(batch.column("text"))
-    lists = batch.column("places")
-    parents = pc.list_parent_indices(lists).to_numpy()
-    pieces = pc.list_flatten(lists)
-    lengths = pc.binary_length(pieces).to_numpy(zero_copy_only=False) // 4
-    places = np.frombuffer(b"".join(pieces.to_pylist()), np.uint32) + words.first[np.repeat(parents, lengths)]
-    change = np.bincount(places, minlength=len(words.doc) + size + 1) - np.bincount(places + size, minlength=len(words.doc) + size + 1)
-    kept = np.cumsum(change)[: len(words.doc)] == 0
+    edges = []
+    for name in ("starts", "ends"):
+        parents = pc.list_parent_indices(batch.column(name)).to_numpy()
+        places = pc.list_flatten(batch.column(name)).to_numpy() + words.first[parents]
+        edges.append(np.bincount(places, minlength=len(words.doc) + 1))
+    kept = np.cumsum(edges[0] - edges[1])[: len(words.doc)] == 0
 
     starts, ends, doc = words.starts[kept], words.ends[kept], words.doc[kept]
     # Each word but a document's first takes the byte before it along, as a space.
@@ -339,13 +369,12 @@ def remove_repeated_windows(docs: DataFrame, size: int = 13) -> DataFrame:
     """
     id_ = F.coalesce(F.col("doc_id").cast("long"), F.lit(int(NO_ID)))
     keyed = docs.select("doc_id", "text", id_.alias("id"), F.xxhash64("text").alias("key"))
-    found = repeated_windows(keyed, size).groupBy("id", "key").agg(F.collect_list("places").alias("places"))
-    joined = keyed.join(found, ["id", "key"], "left").select("doc_id", "text", F.coalesce("places", F.array().cast("array<binary>")).alias("places"))
+    joined = keyed.join(repeated_windows(keyed, size), ["id", "key"], "left").select("doc_id", "text", "starts", "ends")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in text_slices(batch, "text"):
-                yield cut_words(part, size)
+                yield cut_words(part)
 
     id_type = docs.schema["doc_id"].dataType.simpleString()
     return joined.mapInArrow(cut, f"doc_id {id_type}, n_words long, n_removed long, text string")

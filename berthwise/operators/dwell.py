@@ -66,11 +66,15 @@ def dwell_time(df: DataFrame) -> DataFrame:
     )
 
 
+def stationary_gaps(zoned: DataFrame, speed_cut: float = 1.0, key: str = "vessel_id") -> DataFrame:
+    """Each ping's gap to the one before, whether it is stationary, and its dwell time."""
+    return dwell_time(flag_stationary(ping_gaps(zoned, key), speed_cut))
+
+
 def dwell_pings(zoned: DataFrame, weather: DataFrame, speed_cut: float = 1.0) -> DataFrame:
     """Zoned pings fused with hourly port weather, with stationary flag and dwell time.
 
     The whole gap goes to the later ping's port and hour.
     """
-    gaps = ping_gaps(zoned.select("vessel_id", "timestamp", "time", "speed", "port_id"))
-    fused = fill_missing_weather(join_weather(gaps, weather))
-    return dwell_time(flag_stationary(fused, speed_cut)).select(*DWELL_COLUMNS)
+    gaps = stationary_gaps(zoned.select("vessel_id", "timestamp", "time", "speed", "port_id"), speed_cut)
+    return fill_missing_weather(join_weather(gaps, weather)).select(*DWELL_COLUMNS)

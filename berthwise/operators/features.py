@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 FEATURE_COLUMNS = ["port_id", "time", "avg_dwell", "vessel_count", "weather_score", "anomaly_score"]
-# Mergeable sums behind the features, kept so that new pings can be folded in.
-FEATURE_SUM_COLUMNS = ["port_id", "time", "dwell_sum", "dwell_n", "vessel_count", "weather_sum"]
+# Sums behind the features. They are whole numbers, so pings added and taken away again leave no trace.
+FEATURE_SUM_COLUMNS = ["port_id", "time", "dwell_seconds", "dwell_n", "vessel_count"]
 
 
 def attach_global_stats(df: DataFrame, **aggs) -> DataFrame:
@@ -16,40 +16,32 @@ def attach_global_stats(df: DataFrame, **aggs) -> DataFrame:
     return df.crossJoin(F.broadcast(stats))
 
 
-def port_hour_sums(dwell: DataFrame) -> DataFrame:
-    """Per port and hour: dwell sum and non-NULL count, ping count and weather sum.
+def port_hour_sums(gaps: DataFrame, sign: Column | None = None) -> DataFrame:
+    """Per port and hour: seconds and number of the dwell times that are known, and the ping count.
 
-    These add up across batches, so features can be updated without rescanning.
+    Each ping counts ``sign`` times (once by default), so that one pass can add and take away.
     """
-    return dwell.groupBy("port_id", "time").agg(
-        F.sum("dwell_time").alias("dwell_sum"),
-        F.count("dwell_time").alias("dwell_n"),
-        F.count(F.lit(1)).alias("vessel_count"),
-        F.sum("weather_score").alias("weather_sum"),
+    one = (F.lit(1) if sign is None else sign).cast("long")
+    seconds = F.when((F.col("is_stationary") == 1) & F.col("time_diff").isNotNull(), F.col("time_diff")).otherwise(0)
+    return gaps.groupBy("port_id", "time").agg(
+        F.sum(one * seconds).alias("dwell_seconds"),
+        F.sum(F.when(F.col("dwell_time").isNotNull(), one).otherwise(0)).alias("dwell_n"),
+        F.sum(one).alias("vessel_count"),
     )
 
 
-def features_from_sums(sums: DataFrame) -> DataFrame:
-    """``avg_dwell`` (NULL when all dwell is NULL), ping count and mean weather from the sums."""
-    return sums.select(
-        "port_id",
-        "time",
-        F.when(F.col("dwell_n") > 0, F.col("dwell_sum") / F.col("dwell_n")).alias("avg_dwell"),
-        F.col("vessel_count"),
-        (F.col("weather_sum") / F.col("vessel_count")).alias("weather_score"),
-    )
-
-
-def port_hour_aggregates(dwell: DataFrame) -> DataFrame:
-    """Per port and hour: mean dwell (moving zeros included, NULLs skipped), ping count, mean weather.
+def features_from_sums(sums: DataFrame, weather: DataFrame) -> DataFrame:
+    """``avg_dwell`` (NULL when all dwell is NULL), ping count and weather score, 0 where no weather is known.
 
-    ``vessel_count`` counts pings, not vessels. Aggregation is partial on each
-    executor, so a busy port-hour costs one row per map task in the shuffle.
+    ``vessel_count`` counts pings, not vessels.
     """
-    return dwell.groupBy("port_id", "time").agg(
-        F.avg("dwell_time").alias("avg_dwell"),
-        F.count(F.lit(1)).alias("vessel_count"),
-        F.avg("weather_score").alias("weather_score"),
+    joined = sums.join(weather.select("port_id", "time", "weather_score"), ["port_id", "time"], "left")
+    return joined.select(
+        "port_id",
+        "time",
+        F.when(F.col("dwell_n") > 0, F.col("dwell_seconds") / F.lit(3600.0) / F.col("dwell_n")).alias("avg_dwell"),
+        "vessel_count",
+        F.coalesce("weather_score", F.lit(0.0)).alias("weather_score"),
     )
 
 
@@ -65,11 +57,6 @@ def dwell_anomaly(features: DataFrame, column: str = "avg_dwell", out: str = "an
     return with_stats.withColumn(out, z).drop("_m", "_s")
 
 
-def port_hour_features(dwell: DataFrame) -> DataFrame:
-    """Hourly port features with the anomaly score; empty hours have no row."""
-    return dwell_anomaly(port_hour_aggregates(dwell)).select(*FEATURE_COLUMNS)
-
-
 def top_dwell_anomalies(features: DataFrame, n: int = 20) -> DataFrame:
     """The ``n`` port-hours with the highest anomaly score (ties by time, then port), ranked."""
     order = [F.desc("anomaly_score"), F.asc("time"), F.asc("port_id")]

@@ -179,6 +179,23 @@ def graph_risk_sensitivity(
     return out.select("port_id", "gamma", "final_risk")
 
 
+def disruption_impact(vertices: DataFrame, edges: DataFrame, gamma: float = DEFAULT_GAMMA, steps: int = DEFAULT_STEPS) -> DataFrame:
+    """How much risk each ``port_id`` gets per unit of risk at each ``source_port``, and the fewest routes between them.
+
+    All sources spread at once. Only pairs of ports that routes connect within the steps
+    have a row, so the work follows the routes and not all pairs of ports.
+    """
+    start = F.col("port_id").alias("source_port")
+    reached = vertices.select(start, "port_id", F.lit(1.0).alias("impact"), F.lit(0).alias("hops"))
+    routes = edges.where("weight > 0").select(F.col("src").alias("port_id"), "dst", (F.col("weight") * float(gamma)).alias("share"))
+    for _ in range(steps):
+        passed_on = reached.join(routes, "port_id").select(
+            "source_port", F.col("dst").alias("port_id"), (F.col("impact") * F.col("share")).alias("impact"), (F.col("hops") + 1).alias("hops")
+        )
+        reached = reached.unionByName(passed_on).groupBy("source_port", "port_id").agg(F.sum("impact").alias("impact"), F.min("hops").alias("hops"))
+    return reached.where("impact > 0")
+
+
 def route_risk_contributions(edges: DataFrame, final_risk: DataFrame, gamma: float = DEFAULT_GAMMA) -> DataFrame:
     """Per weighted route: what its source adds to its destination in the first step
     (``gamma * weight * src_risk``, NULL for a NULL seed), next to the destination's final risk."""

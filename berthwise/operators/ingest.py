@@ -8,7 +8,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from berthwise.functions.timefns import parse_event_time, seconds_between, utc_hour
+from berthwise.functions.timefns import parse_event_time, seconds_between, utc_date, utc_hour
 from berthwise.operators.sizing import broadcast_if_small
 
 # Raw report columns and the clean ping columns they become.
@@ -72,28 +72,23 @@ def filter_valid_speed(df: DataFrame, min_speed: float = 0.0, speed: str = "spee
     return df.where(F.col(speed) >= F.lit(min_speed))
 
 
-def swap_coordinates(df: DataFrame, lat: str = "latitude", lon: str = "longitude") -> DataFrame:
-    """Exchange latitude and longitude on every row (for longitude-first sources)."""
-    cols = []
-    for name in df.columns:
-        if name == lat:
-            cols.append(F.col(lon).alias(lat))
-        elif name == lon:
-            cols.append(F.col(lat).alias(lon))
-        else:
-            cols.append(F.col(name))
-    return df.select(*cols)
+def swap_coordinates(df: DataFrame, lat: str = "latitude", lon: str = "longitude", where: Column | None = None) -> DataFrame:
+    """Exchange latitude and longitude on every row, or on rows that meet ``where`` (for longitude-first sources)."""
+    if where is None:
+        return df.withColumns({lat: F.col(lon), lon: F.col(lat)})
+    exchanged = {to: F.when(where, F.col(of)).otherwise(F.col(to)) for to, of in ((lat, lon), (lon, lat))}
+    return df.withColumns(exchanged)
 
 
 def clean_positions(
-    raw: DataFrame, source: str = "AIS", at: dt.datetime | None = None, min_speed: float = 0.0
+    raw: DataFrame, source: str = "AIS", at: dt.datetime | None = None, min_speed: float = 0.0, more: Sequence[Column] = ()
 ) -> DataFrame:
     """Typed, validated pings with lineage and an hour key.
 
     Columns are taken by name (never swapped); a report is dropped without error
     when its identifier or time is missing or invalid, its position or speed is
     NULL or NaN, or its speed is below ``min_speed``. Repeated reports stay
-    repeated. One narrow projection and filter: no shuffle.
+    repeated. One narrow projection and filter: no shuffle. Columns in ``more`` are added.
     """
     ts = parse_event_time("base_date_time")
     clock = F.lit(at).cast("timestamp") if at is not None else F.current_timestamp()
@@ -106,9 +101,20 @@ def clean_positions(
         F.lit(source).alias("source"),
         clock.alias("ingestion_time"),
         utc_hour(ts).alias("time"),
+        *more,
     )
 
 
+def station(source_file: str = "source_file") -> Column:
+    """The receiving station: the collector file's name up to its first ``/``."""
+    return F.substring_index(source_file, "/", 1)
+
+
+def positions_to_store(raw: DataFrame, at: dt.datetime | None = None) -> DataFrame:
+    """Clean pings with their ``station`` and the UTC ``day`` by which they are stored."""
+    return clean_positions(raw, at=at, more=[station().alias("station")]).withColumn("day", utc_date("timestamp"))
+
+
 QUARANTINE_COLUMNS = ["mmsi", "base_date_time", "lon", "lat", "sog", "received_at", "source_file"]
 
 
@@ -172,7 +178,7 @@ def arrival_lag_quantiles(
     """
     ts = parse_event_time("base_date_time")
     valid = raw.where(rejection_reason().isNull()).select(
-        F.substring_index("source_file", "/", 1).alias("station"),
+        station().alias("station"),
         seconds_between(ts, F.col("received_at")).alias("lag"),
     )
     names = [f"p{int(round(q * 100))}" for q in quantiles]

@@ -178,6 +178,10 @@ def global_row_numbers(
     return numbered.drop("_b", "_off")
 
 
+#: Rows of the system-wide trend that one task averages.
+TREND_BLOCK = 4096
+
+
 def smoothed_signal(
     report: DataFrame,
     rows: int = 5,
@@ -187,19 +191,21 @@ def smoothed_signal(
 ) -> DataFrame:
     """Trailing ``rows``-row mean of ``value`` across all ports in ``order``, or per ``by``.
 
-    Across ports, each row sends its value to the ``rows`` positions it belongs
-    to; a grouped mean per position and a join on the position give the
-    trailing mean. Every step is hash-partitioned, so the whole report never
-    sits in one task. With ``by`` (for example ``"port_id"``) the mean runs
-    within each group, whose rows are bounded by the time span.
+    Across ports, rows are numbered in ``order`` and cut into blocks of ``TREND_BLOCK`` rows.
+    Each block also gets the last rows of the one before it, so the whole report never sits
+    in one task. With ``by`` (for example ``"port_id"``) the mean runs within each group,
+    whose rows are bounded by the time span.
     """
     if by is not None:
         return port_smoothed_signal(report, rows, value, key=by)
     numbered = global_row_numbers(report.select("time", "port_id", value), order)
-    targets = F.transform(F.sequence(F.lit(0), F.lit(rows - 1)), lambda k: F.col("rn") + k)
-    spread = numbered.select(F.explode(targets).alias("rn"), F.col(value).alias("_v"))
-    means = spread.groupBy("rn").agg(F.avg("_v").alias("smoothed_signal"))
-    return numbered.join(means, "rn", "inner").select("time", "port_id", value, "smoothed_signal")
+    block = F.floor(F.col("rn") / TREND_BLOCK)
+    # The last rows of a block belong to the next one's means as well.
+    blocks = F.array_distinct(F.array(block, F.floor((F.col("rn") + rows - 1) / TREND_BLOCK)))
+    dealt = numbered.select("*", block.alias("_own"), F.explode(blocks).alias("_block"))
+    trailing = Window.partitionBy("_block").orderBy("rn").rowsBetween(-(rows - 1), 0)
+    means = dealt.withColumn("smoothed_signal", F.avg(value).over(trailing))
+    return means.where("_own = _block").select("time", "port_id", value, "smoothed_signal")
 
 
 def risk_alerts(df: DataFrame, threshold: float = 0.2) -> DataFrame:

@@ -2,8 +2,7 @@
 
 The report is at port-hour grain: it grows with ports and the time span, not
 with the ping volume. Per-port windows therefore hold at most one port's
-hours, and exact quantiles (which keep every distinct value in the final
-task) stay cheap.
+hours.
 """
 
 from __future__ import annotations
@@ -14,6 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from berthwise.functions.risk import DEFAULT_WEIGHTS, above, baseline_risk, risk_delta, risk_tier, total_system_risk
+from berthwise.operators.quantiles import exact_quantiles
 from berthwise.schemas import REPORT_COLUMNS
 
 NORMALIZED = {"anomaly_score": "A_norm", "graph_risk": "G_norm", "weather_score": "E_norm"}
@@ -70,11 +70,8 @@ def risk_quantiles(
     df: DataFrame, qs: Sequence[float] = (0.33, 0.66, 0.9), column: str = "total_system_risk"
 ) -> DataFrame:
     """One row: ``n`` non-NULL values and their exact, linearly interpolated quantiles."""
-    v = F.col(column)
-    clean = F.when(~F.isnan(v), v)
-    return df.agg(
-        F.count(clean).alias("n"), F.percentile(clean, list(qs)).alias("_q")
-    ).select("n", *[F.col("_q")[i].alias(_qname(q)) for i, q in enumerate(qs)])
+    found = exact_quantiles(df, column, qs).agg(F.max("n").alias("n"), F.max("quantiles").alias("_q"))
+    return found.select(F.coalesce("n", F.lit(0).cast("long")).alias("n"), *[F.col("_q")[i].alias(_qname(q)) for i, q in enumerate(qs)])
 
 
 def approx_quantiles(

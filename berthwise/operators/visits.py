@@ -2,14 +2,18 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from berthwise.functions.timefns import seconds_between, utc_hour
+from berthwise.operators.quantiles import exact_quantiles
 from berthwise.operators.sequences import label_runs, previous_values
 from berthwise.operators.zones import SEA, assign_port
 
 VISIT_ORDER = ("timestamp", "speed", "port_id")
+VISIT_COLUMNS = ["vessel_id", "port_id", "arrival", "departure", "pings", "duration_hours"]
+#: Consecutive runs of a vessel that are taken together when visits are compared with the ones before.
+RUNS_TOGETHER = 1000
 
 
 def vessel_port_visits(clean: DataFrame, zones: DataFrame) -> DataFrame:
@@ -18,7 +22,7 @@ def vessel_port_visits(clean: DataFrame, zones: DataFrame) -> DataFrame:
     Pings are labelled with at-sea pings kept; a sea ping or another port ends
     a run. Runs are numbered in one bucketed window pass (see ``label_runs``),
     so a vessel's track is never held in one task; the per-visit totals are
-    partial aggregates.
+    partial aggregates. ``run`` grows along a vessel's track.
     """
     labelled = assign_port(clean.select("vessel_id", "timestamp", "time", "speed", "latitude"), zones).drop(
         "latitude"
@@ -41,6 +45,58 @@ def vessel_port_visits(clean: DataFrame, zones: DataFrame) -> DataFrame:
         "departure",
         "pings",
         (seconds_between("arrival", "departure") / F.lit(3600.0)).alias("duration_hours"),
+        F.col("_run").alias("run"),
+    )
+
+
+def port_occupancy(visits: DataFrame) -> DataFrame:
+    """Per port, the periods in which the number of vessels in port stays the same and is above 0.
+
+    A sweep over arrivals (+1) and departures (-1). It runs hour by hour; one row per
+    port and hour carries the number in port and the next change across the hours, so
+    the visits of a busy port are never in one task.
+    """
+    changes = visits.select(
+        "port_id", F.explode(F.array(F.struct(F.col("arrival").alias("at"), F.lit(1).alias("by")), F.struct(F.col("departure").alias("at"), F.lit(-1).alias("by")))).alias("c")
+    )
+    changes = changes.groupBy("port_id", F.col("c.at").alias("at")).agg(F.sum("c.by").alias("by")).where("by != 0")
+    changes = changes.withColumn("hour", utc_hour("at"))
+    hours = changes.groupBy("port_id", "hour").agg(F.sum("by").alias("total"), F.min("at").alias("first"))
+    port = Window.partitionBy("port_id").orderBy("hour")
+    hours = hours.select(
+        "port_id", "hour", (F.sum("total").over(port) - F.col("total")).alias("before"), F.lead("first").over(port).alias("later")
+    )
+    within = Window.partitionBy("port_id", "hour").orderBy("at")
+    swept = changes.withColumns({"so_far": F.sum("by").over(within), "next": F.lead("at").over(within)}).join(hours, ["port_id", "hour"])
+    return swept.select(
+        "port_id",
+        F.col("at").alias("period_start"),
+        F.coalesce("next", "later").alias("period_end"),
+        (F.col("before") + F.col("so_far")).alias("vessels"),
+    ).where("vessels > 0")
+
+
+def voyages(visits: DataFrame) -> DataFrame:
+    """Every movement of a vessel from one port to another, with its sailing time in hours."""
+    v = visits.withColumns({"_b": F.floor(F.col("run") / RUNS_TOGETHER), "from_port": F.col("port_id"), "departed": F.col("departure")})
+    v = previous_values(v.select("vessel_id", "_b", "run", "port_id", "arrival", "from_port", "departed"), "vessel_id", "_b", ["run"], ["from_port", "departed"])
+    moved = v.where(F.col("prev_from_port") != F.col("port_id"))
+    return moved.select(
+        "vessel_id",
+        F.col("prev_from_port").alias("from_port"),
+        F.col("port_id").alias("to_port"),
+        F.col("prev_departed").alias("departed"),
+        F.col("arrival").alias("arrived"),
+        (seconds_between("prev_departed", "arrival") / F.lit(3600.0)).alias("hours"),
+    )
+
+
+def voyage_delays(moved: DataFrame) -> DataFrame:
+    """Voyages with the median sailing time between their two ports, and how much longer each took."""
+    usual = exact_quantiles(moved, "hours", (0.5,), by=["from_port", "to_port"])
+    usual = usual.select("from_port", "to_port", F.col("quantiles")[0].alias("usual_hours"))
+    return moved.join(usual, ["from_port", "to_port"]).select(
+        "vessel_id", "from_port", "to_port", "departed", "arrived", "hours", "usual_hours", (F.col("hours") - F.col("usual_hours")).alias("delay_hours")
     )
 
 

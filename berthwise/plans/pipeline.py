@@ -20,6 +20,7 @@ import threading
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from berthwise import __version__, schemas
 from berthwise.operators import dwell as dwell_ops
@@ -59,24 +60,28 @@ class Inputs:
     sea_routes: DataFrame
 
 
-def spread_scan(df: DataFrame) -> DataFrame:
-    """Spread a scan that arrives in fewer splits than the session has cores.
+#: Tables that arrive in fewer splits than this are small enough to be dealt out anew.
+FEW_SPLITS = 8
+
+
+def spread_scan(df: DataFrame, by: str) -> DataFrame:
+    """Spread a small table over the cores, in the order of ``by``.
 
     A large input comes in many files and row groups and is left alone; a small
     one stored as a single row group would otherwise run every narrow step
     (time parsing, JSON parsing, zone labelling) in one task.
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
+    if df.rdd.getNumPartitions() < min(cores, FEW_SPLITS):
+        return df.repartitionByRange(min(cores, FEW_SPLITS), by)
     return df
 
 
 def load_inputs(spark: SparkSession, base_dir: str) -> Inputs:
     """Read ``position_reports``, ``weather_responses``, ``port_zones`` and ``sea_routes`` under ``base_dir``."""
     return Inputs(
-        positions=spread_scan(read_table(spark, base_dir, "position_reports", schemas.POSITION_REPORTS)),
-        weather_responses=spread_scan(read_table(spark, base_dir, "weather_responses", schemas.WEATHER_RESPONSES)),
+        positions=spread_scan(read_table(spark, base_dir, "position_reports", schemas.POSITION_REPORTS), "received_at"),
+        weather_responses=spread_scan(read_table(spark, base_dir, "weather_responses", schemas.WEATHER_RESPONSES), "fetched_at"),
         port_zones=read_table(spark, base_dir, "port_zones", schemas.PORT_ZONES),
         sea_routes=read_table(spark, base_dir, "sea_routes", schemas.SEA_ROUTES),
     )
@@ -115,7 +120,7 @@ class RiskPipeline:
             if stage in ("clean_positions", "weather_scores"):
                 self.store.forget("dwell")
             if stage == "clean_positions":
-                self.store.forget("visits")
+                self.store.forget("visits", "feature_sums", "last_pings")
             getattr(self, f"_build_{stage}")()
             self.store.mark_built(stage)
 
@@ -150,11 +155,13 @@ class RiskPipeline:
         }[stage]
         if stage == "weather_scores":
             return self.weather_table().select(*weather_ops.WEATHER_COLUMNS)
+        if stage == "clean_positions":
+            return self.clean().select(*schemas.CLEAN_POSITIONS.names)
         return self.store.read(name)
 
     # ----------------------------------------------------------------- stages
     def _build_clean_positions(self) -> None:
-        self.store.write("clean_positions", ingest.clean_positions(self.inputs.positions, at=self.clock))
+        self.store.write("clean_positions", ingest.positions_to_store(self.inputs.positions, at=self.clock))
 
     def _build_weather_scores(self) -> None:
         responses = self.inputs.weather_responses
@@ -168,10 +175,15 @@ class RiskPipeline:
         self.store.write("weather", weather_ops.weather_state(responses), skip_if_empty=True)
 
     def _build_port_hour_features(self) -> None:
-        dwell = self.dwell()
-        self.store.write("feature_sums", feature_ops.port_hour_sums(dwell))
-        sums = self.store.read("feature_sums")
-        self.store.write("features", feature_ops.dwell_anomaly(feature_ops.features_from_sums(sums)))
+        if not self.store.is_built("feature_sums"):
+            self.store.write("feature_sums", feature_ops.port_hour_sums(self.dwell()))
+            self.store.mark_built("feature_sums")
+        self.build_features()
+
+    def build_features(self) -> None:
+        """The features from the stored sums and weather."""
+        sums = feature_ops.features_from_sums(self.store.read("feature_sums"), self.weather())
+        self.store.write("features", feature_ops.dwell_anomaly(sums))
 
     def _build_port_graph_risk(self) -> None:
         vertices, edges = graph_ops.build_route_graph(self.store.read("features"), self.inputs.sea_routes)
@@ -187,11 +199,14 @@ class RiskPipeline:
     # ----------------------------------------------------------------- stored tables and views
     @property
     def zone_index(self) -> DataFrame:
-        """The zone index (disjoint latitude pieces by degree cell), built once and checkpointed."""
+        """The zone index (disjoint latitude pieces by degree cell), built and stored once."""
         index = getattr(self, "_zone_index", None)
         if index is None:
-            index = zones.zone_cells(self.inputs.port_zones).checkpoint()
-            self._zone_index = index
+            if not self.store.is_built("zone_index"):
+                with self.store.change():
+                    self.store.write("zone_index", zones.zone_cells(self.inputs.port_zones))
+                    self.store.mark_built("zone_index")
+            index = self._zone_index = self.store.read("zone_index")
             self._zone_span = zones.zone_span(index)
         return index
 
@@ -201,8 +216,16 @@ class RiskPipeline:
         return self.stage_table(stage)
 
     def clean(self) -> DataFrame:
+        """The stored clean pings, with their station and day, but for those of withdrawn stations."""
         self.ensure("clean_positions")
-        return self.store.read("clean_positions")
+        return self.without_withdrawn(self.store.read("clean_positions", schemas.STORED_POSITIONS))
+
+    def withdrawn_stations(self) -> list[str]:
+        return [r["station"] for r in self.store.read("withdrawn").distinct().collect()] if self.store.exists("withdrawn") else []
+
+    def without_withdrawn(self, pings: DataFrame) -> DataFrame:
+        stations = self.withdrawn_stations()
+        return pings.where(~F.coalesce(F.col("station").isin(stations), F.lit(False))) if stations else pings
 
     def weather_table(self) -> DataFrame:
         """The stored weather table with the winner's ``fetched_at`` and ``response_id``."""
@@ -216,10 +239,24 @@ class RiskPipeline:
     def weather(self) -> DataFrame:
         return self.weather_table().select(*weather_ops.WEATHER_COLUMNS)
 
-    def zoned(self) -> DataFrame:
-        """Clean pings inside a port zone (a view over the stored clean pings)."""
+    def zoned(self, clean: DataFrame | None = None) -> DataFrame:
+        """Clean pings inside a port zone: all that are stored, or those given."""
         index = self.zone_index
-        return zones.zone_pings(self.clean(), index, self._zone_span)
+        return zones.zone_pings(self.clean() if clean is None else clean, index, self._zone_span)
+
+    def last_pings(self) -> DataFrame:
+        """The last in-port ping of each vessel, day and station, stored once and then added to with each batch."""
+        if not self.store.is_built("last_pings"):
+            with self.store.change():
+                self.store.write("last_pings", self.last_pings_of(self.clean()))
+                self.store.mark_built("last_pings")
+        return self.without_withdrawn(self.store.read("last_pings", schemas.LAST_PINGS))
+
+    def last_pings_of(self, clean: DataFrame) -> DataFrame:
+        labelled = zones.keep_port_pings(zones.assign_port(clean, self.zone_index))
+        last = F.max(F.struct("timestamp", "speed", "port_id", "time")).alias("_p")
+        rows = labelled.groupBy("vessel_id", "station", "day").agg(last)
+        return rows.select("vessel_id", "_p.timestamp", "_p.time", "_p.speed", "_p.port_id", "station", "day")
 
     def dwell(self) -> DataFrame:
         """Zoned pings with weather, stationary flag and dwell time.

@@ -9,11 +9,13 @@ stored report would.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from berthwise import schemas
-from berthwise.operators import congestion, graph, ingest, reporting, scoring, visits, zones
+from berthwise.operators import congestion, forecast, graph, ingest, reporting, scoring, visits, zones
 from berthwise.operators import dwell as dwell_ops
 from berthwise.operators import features as feature_ops
 from berthwise.operators import weather as weather_ops
@@ -82,7 +84,7 @@ def vessel_activity_summary(spark: SparkSession, inputs_dir: str) -> DataFrame:
 
 def vessel_port_visits(spark: SparkSession, inputs_dir: str) -> DataFrame:
     """Each vessel's track cut into port visits; stored, and read by the movement queries."""
-    return pipeline_for(spark, inputs_dir).visits()
+    return pipeline_for(spark, inputs_dir).visits().select(*visits.VISIT_COLUMNS)
 
 
 def port_transitions(spark: SparkSession, inputs_dir: str) -> DataFrame:
@@ -101,6 +103,23 @@ def port_turnaround_times(spark: SparkSession, inputs_dir: str) -> DataFrame:
     return visits.port_turnaround_times(vessel_port_visits(spark, inputs_dir))
 
 
+def port_occupancy(spark: SparkSession, inputs_dir: str) -> DataFrame:
+    """Per port, how many vessels are in port at once, as periods in which the number stays the same."""
+    return visits.port_occupancy(pipeline_for(spark, inputs_dir).visits())
+
+
+def voyage_delays(spark: SparkSession, inputs_dir: str) -> DataFrame:
+    """Every voyage between two ports with its sailing time and its delay against the usual time."""
+    return visits.voyage_delays(visits.voyages(pipeline_for(spark, inputs_dir).visits()))
+
+
+def next_day_vessel_forecast(
+    spark: SparkSession, inputs_dir: str, first: dt.date = dt.date(2025, 3, 24), last: dt.date = dt.date(2025, 3, 30)
+) -> DataFrame:
+    """Each port's number of vessels for each day, as the days before it let expect, next to the true number."""
+    return forecast.next_day_forecast(pipeline_for(spark, inputs_dir).zoned(), first, last)
+
+
 # ---------------------------------------------------------------- weather
 def parse_weather_payloads(spark: SparkSession, inputs_dir: str) -> DataFrame:
     """The model's fields from every stored weather response, with usability."""
@@ -228,6 +247,13 @@ def graph_risk_sensitivity(spark: SparkSession, inputs_dir: str) -> DataFrame:
     return graph.graph_risk_sensitivity(vertices, edges, steps=pipe.params.steps)
 
 
+def disruption_impact(spark: SparkSession, inputs_dir: str) -> DataFrame:
+    """For each port, how strongly trouble there raises network risk at the ports its routes lead to."""
+    pipe = pipeline_for(spark, inputs_dir)
+    vertices, edges = pipe.graph()
+    return graph.disruption_impact(vertices, edges, pipe.params.gamma, pipe.params.steps)
+
+
 def transition_graph_risk(spark: SparkSession, inputs_dir: str) -> DataFrame:
     """Risk propagated over observed vessel movements instead of declared routes."""
     pipe = pipeline_for(spark, inputs_dir)

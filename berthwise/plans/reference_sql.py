@@ -553,7 +553,67 @@ FROM report GROUP BY port_id""",
 )
 
 # Query name -> reference SQL.
+# The number in port at every moment at which it may change, counted afresh; equal neighbours are one period.
+PORT_OCCUPANCY_SQL = _with(
+    *_UP_TO_ZONED,
+    _VISITS,
+    """
+moments AS (SELECT DISTINCT port_id, unnest([arrival, departure]) AS moment FROM visits),
+counted AS (
+  SELECT port_id, moment, (SELECT count(*) FROM visits v
+    WHERE v.port_id = m.port_id AND v.arrival <= m.moment AND m.moment < v.departure) AS vessels FROM moments m
+),
+changed AS (
+  SELECT * FROM counted
+  QUALIFY vessels IS DISTINCT FROM coalesce(lag(vessels) OVER (PARTITION BY port_id ORDER BY moment), 0)
+),
+periods AS (
+  SELECT port_id, moment AS period_start, lead(moment) OVER (PARTITION BY port_id ORDER BY moment) AS period_end, vessels FROM changed
+)""",
+    "SELECT * FROM periods WHERE vessels > 0",
+)
+VOYAGE_DELAYS_SQL = _with(
+    *_UP_TO_ZONED,
+    _VISITS,
+    """
+stops AS (
+  SELECT vessel_id, any_value(port_id) AS to_port, min("timestamp") AS arrived, max("timestamp") AS left_at, run
+  FROM runs WHERE port_id <> 'SEA' GROUP BY vessel_id, run
+),
+legs AS (
+  SELECT vessel_id, lag(to_port) OVER w AS from_port, to_port, lag(left_at) OVER w AS departed, arrived
+  FROM stops WINDOW w AS (PARTITION BY vessel_id ORDER BY run)
+),
+timed AS (SELECT *, (epoch_us(arrived) - epoch_us(departed)) / 1e6 / 3600.0 AS hours FROM legs WHERE from_port <> to_port)""",
+    """SELECT *, median(hours) OVER route AS usual_hours, hours - median(hours) OVER route AS delay_hours
+FROM timed WINDOW route AS (PARTITION BY from_port, to_port)""",
+)
+# Every walk of up to three routes, one by one.
+DISRUPTION_IMPACT_SQL = _with(
+    *_UP_TO_FEATURES,
+    _LATEST,
+    _ROUTES,
+    """
+walks1 AS (SELECT src_port AS source_port, dst_port AS port_id, 0.75 * weight AS impact, 1 AS hops FROM edges),
+walks2 AS (
+  SELECT source_port, dst_port AS port_id, impact * 0.75 * weight AS impact, 2 AS hops FROM walks1 JOIN edges ON src_port = port_id
+),
+walks3 AS (
+  SELECT source_port, dst_port AS port_id, impact * 0.75 * weight AS impact, 3 AS hops FROM walks2 JOIN edges ON src_port = port_id
+),
+reached AS (
+  SELECT port_id AS source_port, port_id, 1.0 AS impact, 0 AS hops FROM latest
+  UNION ALL SELECT source_port, port_id, 3 * impact, hops FROM walks1
+  UNION ALL SELECT source_port, port_id, 3 * impact, hops FROM walks2
+  UNION ALL SELECT source_port, port_id, impact, hops FROM walks3
+)""",
+    "SELECT source_port, port_id, sum(impact) AS impact, min(hops) AS hops FROM reached GROUP BY source_port, port_id",
+)
+
 REFERENCE_SQL = {
+    "port_occupancy": PORT_OCCUPANCY_SQL,
+    "voyage_delays": VOYAGE_DELAYS_SQL,
+    "disruption_impact": DISRUPTION_IMPACT_SQL,
     "clean_positions": CLEAN_POSITIONS_SQL,
     "position_quarantine": POSITION_QUARANTINE_SQL,
     "ingest_quality_by_file": INGEST_QUALITY_BY_FILE_SQL,

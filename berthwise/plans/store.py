@@ -24,6 +24,7 @@ from dataclasses import dataclass, field, replace
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from berthwise.sources.files import write_parquet
 
@@ -106,7 +107,7 @@ class TableStore:
     def change(self, batch: str | None = None) -> Iterator[None]:
         """What is written inside becomes current at the end, all at once; after an error, nothing does.
 
-        ``batch`` is recorded as applied with it.
+        ``batch`` is recorded as applied with it. Inside another change, only the outer one's is.
         """
         with self.lock:
             if self._changing:
@@ -151,14 +152,15 @@ class TableStore:
 
     # ----------------------------------------------------------------- tables
     def _new_part(self, name: str, df: DataFrame) -> str:
-        part = f"{name}/{uuid.uuid4().hex}"
-        write_parquet(df, self.path(part))
+        part = f"{name}/batch={uuid.uuid4().hex}"
+        write_parquet(df, self.path(part), partition_by=["day"] if "day" in df.columns else None)
         return part
 
     def write(self, name: str, df: DataFrame, skip_if_empty: bool = False) -> bool:
         """Replaces what the last ``write`` stored as ``name``; appended rows stay.
 
-        With ``skip_if_empty`` an empty result leaves the old table.
+        Tables with a column ``day`` get a folder for each day. With ``skip_if_empty``
+        an empty result leaves the old table.
         """
         if skip_if_empty and df.isEmpty():
             return False
@@ -174,11 +176,14 @@ class TableStore:
                 self.write(name, df.limit(0))
             part = self._new_part(name, df)
             self._now = replace(self._now, tables=self._now.tables | {name: [*self._now.tables[name], part]})
-        return self.spark.read.parquet(self.path(part))
+        return self.spark.read.schema(df.schema).parquet(self.path(part))
 
-    def read(self, name: str) -> DataFrame:
+    def read(self, name: str, schema: StructType | None = None) -> DataFrame:
+        """The stored table. Tables by day need their ``schema``, as an empty one has no files to tell it."""
         with self.lock:
-            return self.spark.read.parquet(*[self.path(part) for part in self._now.tables[name]])
+            reader = self.spark.read.option("basePath", self.path(name))
+            reader = reader.schema(schema) if schema else reader
+            return reader.parquet(*[self.path(part) for part in self._now.tables[name]]).drop("batch")
 
     def exists(self, name: str) -> bool:
         return name in self._now.tables

@@ -45,6 +45,24 @@ CLEAN_POSITIONS = T.StructType(
     ]
 )
 
+# Clean positions as stored: with the station that received them, in one folder per UTC day.
+STORED_POSITIONS = T.StructType(
+    [*CLEAN_POSITIONS.fields, T.StructField("station", T.StringType()), T.StructField("day", T.DateType())]
+)
+
+# The last in-port ping of each vessel, day and station.
+LAST_PINGS = T.StructType(
+    [
+        T.StructField("vessel_id", T.StringType()),
+        T.StructField("timestamp", T.TimestampType()),
+        T.StructField("time", T.TimestampType()),
+        T.StructField("speed", T.DoubleType()),
+        T.StructField("port_id", T.StringType()),
+        T.StructField("station", T.StringType()),
+        T.StructField("day", T.DateType()),
+    ]
+)
+
 WEATHER_RESPONSES = T.StructType(
     [
         T.StructField("response_id", T.LongType()),

@@ -2,13 +2,20 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Collection, Iterable, Sequence
+from urllib.parse import urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from berthwise import schemas
+from berthwise.operators.ingest import station, swap_coordinates
+
+
+#: How text is kept whole in CSV files: NULL is an empty field and an empty text ``""``; quotes are doubled,
+#: spaces and line breaks stay.
+WHOLE_TEXT = {"escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 
 
 def read_positions_csv(
@@ -17,15 +24,26 @@ def read_positions_csv(
     """Read position CSVs with a header, binding columns by position.
 
     With a declared schema the header line is skipped rather than matched, extra
-    trailing columns are ignored and a malformed number becomes NULL.
+    trailing columns are ignored and a malformed number becomes NULL. As texts may hold
+    line breaks, a file is read by one task.
     """
-    return (
-        spark.read.schema(schema)
-        .option("header", True)
-        .option("mode", "PERMISSIVE")
-        .option("enforceSchema", True)
-        .csv(path)
-    )
+    reader = spark.read.schema(schema).options(header=True, mode="PERMISSIVE", enforceSchema=True, multiLine=True, **WHOLE_TEXT)
+    # What an empty field is read as. It has to differ from an empty text, and no text should equal it.
+    reader = reader.option("nullValue", "\0NULL\0")
+    return reader.option("recursiveFileLookup", True).csv(path)
+
+
+def read_position_feeds(spark: SparkSession, folder: str, longitude_first: Collection[str] = ()) -> DataFrame:
+    """Read the CSV files of all receiving stations, stored as ``<folder>/<station>/.../<name>.csv``.
+
+    Stations named in ``longitude_first`` send the longitude in the column ``lat`` and the
+    latitude in ``lon``; only theirs are exchanged. ``source_file`` is the file's path from
+    the station on.
+    """
+    inside = f"{urlsplit(folder).path.rstrip('/')}/"
+    path = F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B")))
+    rows = read_positions_csv(spark, folder).select("*", F.substring(path, F.locate(inside, path) + len(inside), F.length(path)).alias("source_file"))
+    return swap_coordinates(rows, "lat", "lon", where=station().isin(*longitude_first)) if longitude_first else rows
 
 
 def read_parquet(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
@@ -47,8 +65,7 @@ def read_result_csv(spark: SparkSession, path: str, schema: T.StructType | None
     Empty fields read back as NULL; times are read as UTC. Text keeps its spaces
     and line breaks.
     """
-    reader = spark.read.option("header", True).option("timeZone", "UTC").option("multiLine", True)
-    reader = reader.option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).option("escape", '"')
+    reader = spark.read.options(header=True, timeZone="UTC", multiLine=True, **WHOLE_TEXT)
     if schema is not None:
         return reader.schema(schema).csv(path)
     return reader.option("inferSchema", True).csv(path)
@@ -86,9 +103,7 @@ def write_csv(df: DataFrame, path: str, order_by: Sequence[str] | None = None) -
         .option("timestampFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX")
         .option("nullValue", "")
         .option("emptyValue", '""')
-        .option("escape", '"')
-        .option("ignoreLeadingWhiteSpace", False)
-        .option("ignoreTrailingWhiteSpace", False)
+        .options(**WHOLE_TEXT)
         .csv(path)
     )
 

@@ -20,10 +20,12 @@ def whole_json(payload: Column) -> Column:
     """The parsed JSON value that is the whole text; NULL if text is missing or follows it.
 
     The parser stops after the first value. Inside an object with a last field of
-    its own, that field is only found if nothing else stands between.
+    its own, that field is only found, as the second of two, if nothing else stands between.
     """
     framed = F.try_parse_json(F.concat(F.lit('{"body": '), payload, F.lit(', "end": true}')))
-    return F.when(F.try_variant_get(framed, "$.end", "boolean"), F.try_variant_get(framed, "$.body", "variant"))
+    fields = F.size(F.try_variant_get(framed, "$", "map<string, variant>"))
+    whole = F.try_variant_get(framed, "$.end", "boolean") & (fields == 2)
+    return F.when(whole, F.try_variant_get(framed, "$.body", "variant"))
 
 
 def is_json_object(payload: str | Column) -> Column:

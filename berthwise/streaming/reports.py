@@ -11,6 +11,7 @@ from berthwise import schemas
 from berthwise.functions.risk import severity_band
 from berthwise.functions.timefns import parse_time
 from berthwise.operators.reporting import risk_alerts
+from berthwise.sources.files import WHOLE_TEXT
 
 
 def report_text_schema() -> T.StructType:
@@ -26,7 +27,7 @@ def read_report_stream(
     """Report rows arriving as files under ``source``; rows whose time does not parse are dropped."""
     reader = spark.readStream.schema(report_text_schema())
     if fmt == "csv":
-        reader = reader.option("header", True)
+        reader = reader.options(header=True, multiLine=True, **WHOLE_TEXT)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     rows = reader.format(fmt).load(source)

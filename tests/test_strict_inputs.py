@@ -1,5 +1,6 @@
 """Odd payloads, broken part files and awkward texts give their defined results."""
 
+import datetime as dt
 import os
 import random
 
@@ -9,8 +10,10 @@ from pyspark.sql import functions as F
 
 from berthwise.functions.weather import reject_reason, weather_fields
 from berthwise.operators.scoring import temporal_risk
+from berthwise.schemas import REPORT
 from berthwise.sources.audit import audit_datasets
 from berthwise.sources.files import read_result_csv, write_csv
+from berthwise.streaming.reports import read_report_stream
 
 
 @pytest.mark.parametrize(
@@ -22,6 +25,7 @@ from berthwise.sources.files import read_result_csv, write_csv
         ('{"message": 404}', (False, None, None, None), "No wind data"),
         ('{"message": "gone"}', (False, None, None, "gone"), "gone"),
         ('{"wind": {"speed": 4}} and more', (False, None, None, None), "invalid JSON"),
+        ('{"wind": {"speed": 4}}, "x": 1', (False, None, None, None), "invalid JSON"),
         ('{"wind": {"speed": 4}', (False, None, None, None), "invalid JSON"),
         (None, (False, None, None, None), "invalid JSON"),
     ],
@@ -50,6 +54,16 @@ def test_awkward_texts_survive_csv(spark, scratch_dir):
     assert [tuple(r) for r in back.collect()] == rows
 
 
+def test_awkward_port_names_survive_the_report_stream(spark, scratch_dir):
+    ports = ['a"b', "two\nlines", " spaced ", "a,b"]
+    rows = [(p, dt.datetime(2025, 1, 1, i), *[None] * (len(REPORT.fields) - 2)) for i, p in enumerate(ports)]
+    write_csv(spark.createDataFrame(rows, REPORT), f"{scratch_dir}/reports")
+    stream = read_report_stream(spark, f"{scratch_dir}/reports").select("port_id")
+    query = stream.writeStream.format("memory").queryName("awkward_ports").trigger(availableNow=True)
+    query.option("checkpointLocation", f"{scratch_dir}/progress").start().awaitTermination()
+    assert sorted(r.port_id for r in spark.table("awkward_ports").collect()) == sorted(ports)
+
+
 @pytest.mark.parametrize("decay", [0.7, 0.0, 0.99])
 def test_smoothing_takes_all_history(spark, decay):
     rng = random.Random(4)

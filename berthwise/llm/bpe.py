@@ -22,16 +22,19 @@ import heapq
 import json
 import unicodedata
 from collections.abc import Iterator
-from itertools import chain
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import regex
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-#: Fragments whose ids a task keeps; beyond so many it starts afresh.
-KEPT_FRAGMENTS = 250_000
+from berthwise.llm.fill_in_middle import text_slices
+
+#: Fragments, words or pieces whose ids a task keeps, beyond which it starts afresh, and letters of the longest it keeps.
+#: Together these take some 20 MB, and 100 MB if all are as long as may be.
+KEPT, LONGEST_KEPT = 50_000, 48
 #: Letters up to which merging by plain search is faster than with a queue.
 SHORT_PIECE = 40
 
@@ -43,6 +46,14 @@ def byte_letters() -> dict[int, str]:
     return {b: chr(b) for b in printable} | {b: chr(256 + i) for i, b in enumerate(others)}
 
 
+def keep(store: dict, key: object, length: int, ids: tuple[int, ...]) -> None:
+    """Remembers the ids of a short text, and forgets all others when there are too many."""
+    if length <= LONGEST_KEPT:
+        if len(store) >= KEPT:
+            store.clear()
+        store[key] = ids
+
+
 class ForcedBoundaryBpe:
     def __init__(self, vocabulary_json: str):
         spec = json.loads(vocabulary_json)
@@ -67,14 +78,13 @@ class ForcedBoundaryBpe:
 
     def encode(self, text: str) -> list[int]:
         kept = self.kept
-        if len(kept) > KEPT_FRAGMENTS:
-            kept.clear()
-            self.kept_words.clear()
-            self.kept_pieces.clear()
-        fragments = text.replace("\n", " ").split(" ")
-        for new in {f for f in fragments if f not in kept}:
-            kept[new] = tuple(self.encode_fragment(new))
-        return list(chain.from_iterable(map(kept.__getitem__, fragments)))
+        out: list[int] = []
+        for fragment in text.replace("\n", " ").split(" "):
+            if (ids := kept.get(fragment)) is None:
+                ids = tuple(self.encode_fragment(fragment))
+                keep(kept, fragment, len(fragment), ids)
+            out.extend(ids)
+        return out
 
     def encode_fragment(self, fragment: str) -> Iterator[int]:
         """Ids of a text that white space or the text's ends enclose."""
@@ -90,7 +100,8 @@ class ForcedBoundaryBpe:
         lowered = text.lower() if text.isascii() else "".join(map(str.lower, unicodedata.normalize("NFC", text)))
         for word in self.words.findall(lowered):
             if (ids := self.kept_words.get(word)) is None:
-                ids = self.kept_words[word] = tuple(self.encode_word(word))
+                ids = tuple(self.encode_word(word))
+                keep(self.kept_words, word, len(word), ids)
             yield from ids
 
     def encode_word(self, word: str) -> Iterator[int]:
@@ -100,7 +111,8 @@ class ForcedBoundaryBpe:
         for start, end in zip([0, *cuts], [*cuts, len(letters)], strict=True):
             piece = letters[start:end], end == len(letters)
             if (ids := self.kept_pieces.get(piece)) is None:
-                ids = self.kept_pieces[piece] = self.encode_piece(*piece)
+                ids = self.encode_piece(*piece)
+                keep(self.kept_pieces, piece, end - start, ids)
             yield from ids
 
     def encode_piece(self, piece: str, ends_word: bool) -> tuple[int, ...]:
@@ -175,3 +187,19 @@ def decode_ids(ids: Column, vocabulary_json: str) -> Column:
             yield pd.Series([bpe.decode(x.tolist()) for x in batch], dtype=object)
 
     return decode(F.coalesce(ids, F.array().cast("array<int>")))
+
+
+def encode_and_decode(docs: DataFrame, vocabulary_json: str) -> DataFrame:
+    """``doc_id``, the ``ids`` of each text and the text they are ``decoded`` to, in one pass over few texts at a time."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        bpe = load_bpe(vocabulary_json)
+        for batch in batches:
+            for part in text_slices(batch, "text"):
+                ids = [bpe.encode(text or "") for text in part.column("text").to_pylist()]
+                decoded = pa.array(map(bpe.decode, ids), pa.string())
+                columns = {"doc_id": part.column("doc_id"), "ids": pa.array(ids, pa.list_(pa.int32())), "decoded": decoded}
+                yield pa.RecordBatch.from_pydict(columns)
+
+    id_type = docs.schema["doc_id"].dataType.simpleString()
+    return docs.select("doc_id", "text").mapInArrow(run, f"doc_id {id_type}, ids array<int>, decoded string")

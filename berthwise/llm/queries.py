@@ -8,7 +8,7 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from berthwise.llm.bpe import decode_ids, encode_text
+from berthwise.llm.bpe import encode_and_decode
 from berthwise.llm.fill_in_middle import fill_in_middle, restored
 from berthwise.llm.language_id import fit_language_model, identify_languages
 from berthwise.llm.mixing import mixing_rates, quality_domains
@@ -48,10 +48,7 @@ def nearest_by_product(spark: SparkSession, folder: str) -> DataFrame:
 
 def token_digests(spark: SparkSession, folder: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Every document's number of tokens, and hashes of its token ids and of the text they decode to."""
-    vocabulary = word_vocabulary(tokenizer_dir)
-    encoded = table(spark, folder, "documents").select("doc_id", encode_text(F.col("text"), vocabulary).alias("ids"))
-    decoded = encoded.withColumn("decoded", decode_ids(F.col("ids"), vocabulary))
-    return decoded.select(
+    return encode_and_decode(table(spark, folder, "documents"), word_vocabulary(tokenizer_dir)).select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),

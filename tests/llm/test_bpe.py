@@ -7,7 +7,8 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from berthwise.llm.bpe import decode_ids, encode_text, load_bpe
+from berthwise.llm import bpe as bpe_module
+from berthwise.llm.bpe import ForcedBoundaryBpe, decode_ids, encode_and_decode, encode_text, load_bpe
 
 VOCABULARY = Path(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
 ODD_TEXTS = [
@@ -46,3 +47,22 @@ def test_columns_keep_every_row(spark, library):
         assert r.back == library.decode(r.ids, skip_special_tokens=False)
     assert out.where("false").count() == 0
     assert spark.range(1).select(decode_ids(F.lit(None).cast("array<int>"), vocabulary)).first()[0] == ""
+
+
+def test_one_pass_over_documents(spark):
+    texts = ["Berth 7 is free.", None, "", "x" * 300 + " é🚢", "Berth 7 is free."]
+    docs = spark.createDataFrame([(i % 4, t, "mine") for i, t in enumerate(texts)], "doc_id long, text string, ids string")
+    vocabulary = VOCABULARY.read_text()
+    split = docs.select("doc_id", encode_text(F.col("text"), vocabulary).alias("ids"))
+    split = split.select("*", decode_ids(F.col("ids"), vocabulary).alias("decoded"))
+    assert sorted(encode_and_decode(docs, vocabulary).collect()) == sorted(split.collect())
+    assert encode_and_decode(docs.where("false"), vocabulary).count() == 0
+
+
+def test_few_and_short_pieces_are_kept(monkeypatch):
+    monkeypatch.setattr(bpe_module, "KEPT", 20)
+    bpe = ForcedBoundaryBpe(VOCABULARY.read_text())
+    long = "".join(map(chr, range(0x4E00, 0x4E80)))
+    for i in range(100):
+        assert bpe.encode(f"{i}ab {long} {i}ab") == bpe.encode(f"{i}ab") + bpe.encode(long) + bpe.encode(f"{i}ab")
+        assert all(len(k) <= 20 and long not in k for k in (bpe.kept, bpe.kept_words, bpe.kept_pieces))

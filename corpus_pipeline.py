@@ -1,7 +1,9 @@
 """From raw documents to token ids: the stages that prepare a training corpus, in order.
 
 Each stage takes the documents that its predecessor kept. All but the last return
-documents with the columns they came with.
+documents with the columns they came with, whatever their names. Of rows with the
+same id one stays. Null texts have no language, so the first stage drops them; an empty
+table stays empty.
 """
 
 from __future__ import annotations
@@ -21,22 +23,37 @@ from berthwise.llm.tables import stored
 PASSAGE_BYTES = 256
 
 
+def carried(docs: DataFrame) -> DataFrame:
+    """Documents with all their columns in one, where no result of an operator can take a column's name."""
+    return docs.select("doc_id", "text", F.struct("*").alias("document"))
+
+
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drops documents whose language can't be told."""
+    if docs.isEmpty():
+        return docs
     model = fit_language_model(docs)
-    return identify_languages(docs, model).where("not rejected").select(docs.columns)
+    return identify_languages(carried(docs), model).where("not rejected").select("document.*")
+
+
+def one_row_per_id(docs: DataFrame) -> DataFrame:
+    """Ids are counted first, so that only the texts of repeated ones are moved."""
+    repeated = docs.groupBy("doc_id").count().where("count > 1 and doc_id is not null").select("doc_id")
+    once = docs.join(repeated, "doc_id", "left_anti").select(docs.columns)
+    return once.unionByName(docs.join(repeated, "doc_id", "left_semi").select(docs.columns).dropDuplicates(["doc_id"]))
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keeps the document with the smallest id of each group of near duplicates."""
     dropped = near_duplicate_groups(docs).where("not kept").select("doc_id")
-    return docs.join(dropped, "doc_id", "left_anti").select(docs.columns)
+    return one_row_per_id(docs.join(dropped, "doc_id", "left_anti").select(docs.columns))
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cuts passages that repeat across documents; drops documents of which nothing is left."""
-    cut = remove_repeats(docs, min_bytes=PASSAGE_BYTES).where("n_bytes = 0 or octet_length(text) > 0")
-    return cut.withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
+    cut = remove_repeats(carried(docs), min_bytes=PASSAGE_BYTES).where("n_bytes = 0 or octet_length(text) > 0")
+    changed = {"text": F.col("text"), "n_chars": F.length("text").cast("long")}
+    return cut.select(*[changed[c].alias(c) if c in changed else F.col("document")[c].alias(c) for c in docs.columns])
 
 
 def mix_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

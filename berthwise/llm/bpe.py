@@ -22,6 +22,7 @@ import heapq
 import json
 import unicodedata
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -33,8 +34,8 @@ from pyspark.sql import functions as F
 from berthwise.llm.fill_in_middle import text_slices
 
 #: Fragments, words or pieces whose ids a task keeps, beyond which it starts afresh, and letters of the longest it keeps.
-#: Together these take some 20 MB, and 100 MB if all are as long as may be.
-KEPT, LONGEST_KEPT = 50_000, 48
+#: Together these take some 200 MB, and 600 MB if all are as long as may be.
+KEPT, LONGEST_KEPT = 300_000, 48
 #: Letters up to which merging by plain search is faster than with a queue.
 SHORT_PIECE = 40
 
@@ -77,14 +78,14 @@ class ForcedBoundaryBpe:
         self.kept_pieces: dict[tuple[str, bool], tuple[int, ...]] = {}
 
     def encode(self, text: str) -> list[int]:
-        kept = self.kept
-        out: list[int] = []
-        for fragment in text.replace("\n", " ").split(" "):
-            if (ids := kept.get(fragment)) is None:
+        fragments = text.replace("\n", " ").split(" ")
+        known: dict[str, tuple[int, ...]] = dict.fromkeys(fragments, ())
+        for fragment in known:
+            if (ids := self.kept.get(fragment)) is None:
                 ids = tuple(self.encode_fragment(fragment))
-                keep(kept, fragment, len(fragment), ids)
-            out.extend(ids)
-        return out
+                keep(self.kept, fragment, len(fragment), ids)
+            known[fragment] = ids
+        return list(chain.from_iterable(map(known.__getitem__, fragments)))
 
     def encode_fragment(self, fragment: str) -> Iterator[int]:
         """Ids of a text that white space or the text's ends enclose."""

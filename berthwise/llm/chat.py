@@ -46,9 +46,11 @@ def unescaped(text: Column) -> Column:
     return F.replace(text, F.lit("<||"), F.lit("<|"))
 
 
-def visit(part: Column) -> Column:
-    """A part's text in the formatted turn."""
-    shown = escaped(part["text"])
+def visit(part: Column, before: Column) -> Column:
+    """A part's text in the formatted turn, after the part ``before``."""
+    # A control string may also begin in one text and go on in the next.
+    split = ~F.coalesce(before["type"].isin(*ATTACHMENTS), F.lit(False)) & before["text"].endswith("<") & part["text"].startswith("|")
+    shown = F.concat(F.when(split, "|").otherwise(""), escaped(part["text"]))
     for kind in ATTACHMENTS:
         shown = F.when(part["type"] == kind, F.lit(f"<|{kind}|>")).otherwise(shown)
     return shown
@@ -79,8 +81,12 @@ def format_conversations(turns: DataFrame, loss_role: str = "assistant") -> Data
     head = F.concat(F.lit(TURN), escaped(F.col("role")), F.lit(BODY))
     rows = turns.select(
         "conv_id", "turn", F.coalesce("role", F.lit("")).alias("role"), head.alias("head"),
-        F.array_join(F.transform(parts, visit), "").alias("body"),
-        F.transform(F.filter(parts, lambda p: p["type"].isin(*ATTACHMENTS)), attachment).alias("attachments"),
+        F.filter(parts, lambda p: F.coalesce(p["type"].isin(*ATTACHMENTS), F.lit(False)) | (F.length(p["text"]) > 0)).alias("parts"),
+    )
+    rows = rows.select(
+        "conv_id", "turn", "role", "head",
+        F.array_join(F.transform("parts", lambda p, i: visit(p, F.get("parts", i - 1))), "").alias("body"),
+        F.transform(F.filter("parts", lambda p: p["type"].isin(*ATTACHMENTS)), attachment).alias("attachments"),
     )
     order = Window.partitionBy("conv_id").orderBy("turn", "role", "body")
     written = F.length("head") + F.length("body") + len(END)

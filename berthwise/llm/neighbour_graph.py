@@ -7,9 +7,12 @@ keeps the nearest. A query walks each shard's graph greedily from a few entry po
 always on from the nearest vectors not yet left, until none of its best ones is
 left. The best of all shards are its answer, with exact scores.
 
+Equal vectors are one node, so copies neither fill neighbour lists nor hide each other.
+A node answers with its smallest ids, as many as a query may need.
+
 Defined results: vectors that are null, empty or zero, or hold null or non-finite
-components, take no part. Rows that repeat an id and a vector count once. Equal scores
-go to the smaller id.
+components, take no part. Of an id with several vectors the smallest one counts. Equal
+scores go to the smaller id.
 """
 
 from __future__ import annotations
@@ -18,7 +21,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from berthwise.llm.tables import stored
@@ -28,9 +31,17 @@ LISTS = "block int, node int, near array<int>"
 
 
 def directions(vectors: DataFrame) -> DataFrame:
-    """``id`` and ``vector`` rows that have a direction."""
+    """``id`` and ``vector`` rows that have a direction, one for each id."""
     length = F.aggregate(F.col("vector").cast("array<double>"), F.lit(0.0), lambda s, x: s + x * x)
-    return vectors.where(usable(F.col("vector"))).where(length > 0).select("id", F.col("vector").cast("array<double>").alias("vector"))
+    usable_ones = vectors.where(usable(F.col("vector"))).where(length > 0)
+    return usable_ones.groupBy("id").agg(F.min(F.col("vector").cast("array<double>")).alias("vector"))
+
+
+def nodes_of(vectors: DataFrame, most: int) -> DataFrame:
+    """``node``, ``vec_id`` and ``vector``: each distinct vector's ``most`` smallest ids, the first of which names the node."""
+    copies = Window.partitionBy("vector").orderBy("id").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    ranked = directions(vectors).withColumns({"place": F.row_number().over(copies), "node": F.min("id").over(copies)})
+    return ranked.where(F.col("place") <= most).select("node", F.col("id").alias("vec_id"), F.when(F.col("place") == 1, F.col("vector")).alias("vector"))
 
 
 def normalised(matrix: np.ndarray) -> np.ndarray:
@@ -38,8 +49,11 @@ def normalised(matrix: np.ndarray) -> np.ndarray:
 
 
 def build_graphs(vectors: DataFrame, shard_rows: int = 4096, neighbours: int = 16, rounds: int = 4) -> tuple[DataFrame, int]:
-    """Shards with ``ids``, vectors as ``data`` and each one's neighbours as ``graph``; also how many shards."""
-    packed, shards = in_blocks(directions(vectors), shard_rows)
+    """Shards with ``ids``, vectors as ``data`` and each one's neighbours as ``graph``; also how many shards.
+
+    ``vectors`` are distinct ``id`` and ``vector`` rows that have a direction.
+    """
+    packed, shards = in_blocks(vectors, shard_rows)
     packed = stored(packed, "vector-shards")
 
     def start(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -79,23 +93,26 @@ def nearest(
     queries: DataFrame, vectors: DataFrame, k: int = 5, beam: int = 64, entries: int = 64, query_rows: int = 256
 ) -> DataFrame:
     """``query_id``, ``rank`` from 1, ``vec_id`` and ``score`` of the ``k`` nearest found, without the query's own id."""
-    graphs, shards = build_graphs(vectors)
+    # One of the nodes may be the query's own, so one more than ``k`` nodes and ids is enough.
+    members = stored(nodes_of(vectors, k + 1), "vector-nodes")
+    graphs, shards = build_graphs(members.where("vector is not null").select(F.col("node").alias("id"), "vector"))
     asked, _ = in_blocks(directions(queries), query_rows)
 
     def search(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for pair in (p for frame in frames for p in frame.itertuples(index=False)):
             q, x = same_width(block_matrix(pair.query_data, len(pair.query_ids)), block_matrix(pair.data, len(pair.ids)))
             likeness = greedy_walk(normalised(q), normalised(x), np.frombuffer(pair.graph, dtype=np.int32).reshape(2, -1), beam, entries)
-            likeness[pair.query_ids[:, None] == pair.ids[None, :]] = -np.inf
-            top = np.argsort(-likeness, axis=1, kind="stable")[:, : k + 3]
-            query, place = np.repeat(np.arange(len(q)), top.shape[1]), top.ravel()
-            found = np.isfinite(likeness[query, place])
-            query, place = query[found], place[found]
+            last = max(0, likeness.shape[1] - k - 1)
+            bar = np.partition(likeness, last, axis=1)[:, last, None]
+            # Parallel vectors tie but for rounding: all that may belong to the best go on.
+            query, place = np.nonzero(np.isfinite(likeness) & (likeness >= bar - 1e-12))
             lengths = np.linalg.norm(q[query], axis=1) * np.linalg.norm(x[place], axis=1)
             score = np.einsum("ij,ij->i", q[query], x[place]) / lengths
             yield pd.DataFrame({"query_id": pair.query_ids[query], "vec_id": pair.ids[place], "score": score})
 
-    return best(every_pair(asked, graphs, shards).mapInPandas(search, "query_id long, vec_id long, score double"), k)
+    found = best(every_pair(asked, graphs, shards).mapInPandas(search, "query_id long, vec_id long, score double"), k + 1)
+    found = found.select("query_id", F.col("vec_id").alias("node"), "score").join(members.select("node", "vec_id"), "node")
+    return best(found.where("vec_id <> query_id"), k)
 
 
 def greedy_walk(queries: np.ndarray, x: np.ndarray, edges: np.ndarray, beam: int, entries: int, stride: int = 8) -> np.ndarray:

@@ -29,3 +29,13 @@ def test_odd_rows(spark):
     assert sorted((r.query_id, r.rank, r.vec_id) for r in nearest(table, table).collect()) == [(1, 1, 2), (2, 1, 1)]
     assert nearest(table.where("false"), table).count() == 0
     assert nearest(table, table.where("false")).count() == 0
+
+
+def test_equal_vectors_go_by_id(spark):
+    x = np.random.default_rng(5).normal(size=(1500, 8))
+    x[::3] = x[0]
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)], "id long, vector array<double>")
+    found = nearest(table.where("id % 150 = 0"), table, k=5).collect()
+    for q in range(0, 1500, 150):
+        mine = [r.vec_id for r in sorted(found, key=lambda r: r["rank"]) if r.query_id == q]
+        assert mine == [i for i in range(0, 21, 3) if i != q][:5]

@@ -38,6 +38,8 @@ RECORD_SCHEMA = (
 )
 #: The id range is cut into so many equal cells, whose sizes place the shards' bounds.
 CELLS = 4096
+#: Tasks that read archives; with more files, each reads several.
+MOST_READERS = 20_000
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
 
@@ -179,7 +181,8 @@ def read_warc(spark: SparkSession, folder: str) -> DataFrame:
                         rows, held = [], 0
                 yield pd.DataFrame(rows, columns=RECORD_COLUMNS, dtype=object)
 
-    return files.repartition(F.col("file")).mapInPandas(read, RECORD_SCHEMA)
+    # File names are few bytes, so without a number Spark would give them all to one task.
+    return files.repartition(max(1, min(files.count(), MOST_READERS))).mapInPandas(read, RECORD_SCHEMA)
 
 
 RECORD_COLUMNS = [c.strip().split(" ")[0] for c in RECORD_SCHEMA.split(",")]

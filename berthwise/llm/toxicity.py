@@ -116,7 +116,7 @@ def fit_toxicity_model(
     """
     rows = labelled.where(F.col(label_col).isNotNull() & F.col(text_col).isNotNull())
     rows = rows.select(F.col(label_col).cast("int").alias("toxic"), F.col(text_col).alias("text"))
-    sample = bounded_sample(rows, sample_rows, "text", "toxic").distinct().repartition(32, "text")
+    sample = bounded_sample(rows, sample_rows, "text", "toxic").repartition(32, "text")
     sample = sample.withColumn("held", F.pmod(F.hash("text"), F.lit(3)) == 0).persist()
     totals = {r["toxic"]: r["count"] for r in sample.where("not held").groupBy("toxic").count().collect()}
     if not (totals.get(0) and totals.get(1)):

@@ -117,3 +117,24 @@ def port_weather_impact(features: DataFrame, rough: float = 0.5) -> DataFrame:
         F.count(F.when(~is_rough, F.lit(1))).alias("calm_hours"),
         F.avg(F.when(~is_rough, F.col("avg_dwell"))).alias("calm_mean_dwell"),
     )
+
+
+def congestion_spillover(features: DataFrame, most_hours: int = 72, least_pairs: int = 24) -> DataFrame:
+    """How closely mean dwell at one port follows that at another, for each lag of 0 to ``most_hours`` hours.
+
+    ``hours`` counts the hours at which both ports have a value. The correlation is NULL
+    for fewer than ``least_pairs`` of them and where either side never changes.
+    """
+    hour = F.floor(F.unix_seconds("time") / 3600)
+    known = features.where(F.col("avg_dwell").isNotNull()).select("port_id", hour.alias("hour"), "avg_dwell")
+    lags = F.explode(F.sequence(F.lit(0), F.lit(most_hours))).alias("lag_hours")
+    earlier = known.select(F.col("port_id").alias("from_port"), "hour", F.col("avg_dwell").alias("x"), lags)
+    earlier = earlier.withColumn("hour", F.col("hour") + F.col("lag_hours"))
+    later = known.select(F.col("port_id").alias("to_port"), "hour", F.col("avg_dwell").alias("y"))
+    pairs = earlier.join(later, "hour").where("from_port <> to_port").groupBy("from_port", "to_port", "lag_hours")
+    r = F.try_divide(F.covar_pop("x", "y"), F.stddev_pop("x") * F.stddev_pop("y"))
+    varies = (F.min("x") < F.max("x")) & (F.min("y") < F.max("y"))
+    found = pairs.agg(F.count(F.lit(1)).alias("hours"), r.alias("r"), varies.alias("varies"))
+    usable = F.col("varies") & (F.col("hours") >= least_pairs) & F.col("r").isNotNull()
+    rounded_in = F.greatest(F.lit(-1.0), F.least(F.lit(1.0), "r"))
+    return found.select("from_port", "to_port", "lag_hours", "hours", F.when(usable, rounded_in).alias("correlation"))

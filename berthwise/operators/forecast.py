@@ -1,4 +1,4 @@
-"""Forecasts of how many vessels each port will see."""
+"""Forecasts of how many vessels each port will see, and of where departing vessels go."""
 
 from __future__ import annotations
 
@@ -8,6 +8,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from berthwise.functions.timefns import utc_date
+from berthwise.operators.sequences import label_runs
+from berthwise.operators.visits import RUNS_TOGETHER
 
 #: How much the last day may weigh against all earlier ones; 1 repeats the last day.
 WEIGHTS = (0.3, 0.4, 0.5, 0.6, 0.7, 0.8, 0.9, 1.0)
@@ -50,3 +52,62 @@ def next_day_forecast(zoned: DataFrame, first: dt.date, last: dt.date) -> DataFr
     days = best.select("port_id", "first", "vessels", "forecasts", F.explode(F.sequence(F.lit(first), F.lit(last))).alias("day"))
     at = F.date_diff(F.col("day"), F.col("first"))
     return days.select("port_id", "day", F.get("forecasts", at - 1).alias("forecast"), F.get("vessels", at).alias("actual"))
+
+
+#: What a departing vessel's next port is told from, and how much each of these habits weighs.
+HABITS = {
+    ("port_id",): 0.1,
+    ("came_from", "port_id"): 1.0,
+    ("vessel_id", "port_id"): 1.0,
+    ("vessel_id", "came_from", "port_id"): 0.2,
+}
+#: Made-up departures to nowhere that each habit starts with, so that a few real ones don't count as a rule.
+UNKNOWN_DEPARTURES = 2
+
+
+def visits_in_context(visits: DataFrame) -> DataFrame:
+    """Visits with ``came_from`` and ``next_port``, the different ports before and after, and when the next was ``reached``.
+
+    Successive visits to one port are a stay. Stays are numbered along a vessel's track,
+    so its neighbours are found by number.
+    """
+    stays = label_runs(visits.withColumn("_b", F.floor(F.col("run") / RUNS_TOGETHER)), "vessel_id", "_b", ["run"], "port_id", "stay")
+    ports = stays.groupBy("vessel_id", "stay").agg(F.first("port_id").alias("port"), F.min("arrival").alias("reached"))
+    before = ports.select("vessel_id", (F.col("stay") + 1).alias("stay"), F.col("port").alias("came_from"))
+    after = ports.select("vessel_id", (F.col("stay") - 1).alias("stay"), F.col("port").alias("next_port"), "reached")
+    out = stays.join(before, ["vessel_id", "stay"], "left").join(after, ["vessel_id", "stay"], "left")
+    return out.withColumn("came_from", F.coalesce("came_from", F.lit("")))
+
+
+def next_port_prediction(visits: DataFrame, port_zones: DataFrame, since: dt.date) -> DataFrame:
+    """For each visit that ends on ``since`` or later, the port that the vessel is expected to call at next, and the true one.
+
+    Learns from visits whose next port was reached before ``since``: how often vessels
+    went on to each port from here, from here after the same port before, and how often
+    this vessel did. Ports unknown to all of these go to the most common destination.
+    """
+    known = visits_in_context(visits)
+    habit_columns = ["vessel_id", "came_from", "port_id"]
+    learnt = known.where(F.col("reached") < F.lit(since)).groupBy(*habit_columns, "next_port").count()
+    asked = known.where(F.col("departure") >= F.lit(since))
+    contexts = asked.select(*habit_columns).distinct()
+    votes = None
+    for habit, weight in HABITS.items():
+        counts = learnt.groupBy(*habit, "next_port").agg(F.sum("count").alias("n"))
+        totals = learnt.groupBy(*habit).agg(F.sum("count").alias("all"))
+        share = weight * F.col("n") / (F.col("all") + UNKNOWN_DEPARTURES)
+        found = contexts.join(totals, [*habit]).join(counts, [*habit]).select(*habit_columns, "next_port", share.alias("share"))
+        votes = found if votes is None else votes.unionByName(found)
+    # Rounded, so that the order of a sum decides no tie.
+    sums = votes.groupBy(*habit_columns, "next_port").agg(F.round(-F.sum("share"), 12).alias("less"))
+    chosen = sums.groupBy(*habit_columns).agg(F.min(F.struct("less", "next_port"))["next_port"].alias("predicted_port"))
+
+    popular = learnt.groupBy(F.col("next_port").alias("port_id")).agg(F.sum("count").alias("n"))
+    popular = port_zones.select("port_id").distinct().join(popular, "port_id", "left")
+    order = F.array_sort(F.collect_list(F.struct((-F.coalesce("n", F.lit(0))).alias("less"), "port_id"))).alias("ports")
+    elsewhere = F.get(F.filter("ports", lambda p: p["port_id"] != F.col("port_id")), F.lit(0))["port_id"]
+    # The ports in order are one row.
+    out = asked.join(chosen, habit_columns, "left").crossJoin(F.broadcast(popular.agg(order)))
+    return out.select(
+        "vessel_id", "port_id", "arrival", "departure", F.coalesce("predicted_port", elsewhere).alias("predicted_port"), F.col("next_port").alias("actual_port")
+    )

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from berthwise import schemas
-from berthwise.operators import congestion, forecast, graph, ingest, reporting, scoring, visits, zones
+from berthwise.operators import congestion, forecast, graph, ingest, reporting, scoring, spatial, visits, zones
 from berthwise.operators import dwell as dwell_ops
 from berthwise.operators import features as feature_ops
 from berthwise.operators import weather as weather_ops
@@ -120,6 +120,23 @@ def next_day_vessel_forecast(
     return forecast.next_day_forecast(pipeline_for(spark, inputs_dir).zoned(), first, last)
 
 
+def next_port_prediction(spark: SparkSession, inputs_dir: str, since: dt.date = dt.date(2025, 3, 24)) -> DataFrame:
+    """The next port of every vessel that leaves one, as earlier voyages let expect, next to the true one."""
+    pipe = pipeline_for(spark, inputs_dir)
+    return forecast.next_port_prediction(pipe.visits(), pipe.inputs.port_zones, since)
+
+
+def close_encounters(spark: SparkSession, inputs_dir: str) -> DataFrame:
+    """Pairs of moving vessels that came within a nautical mile of each other, per day, with place and time."""
+    return spatial.close_encounters(pipeline_for(spark, inputs_dir).clean())
+
+
+def discover_port_areas(spark: SparkSession, inputs_dir: str) -> DataFrame:
+    """The areas where vessels really stop, with the nearest known port, to fit port zones to."""
+    pipe = pipeline_for(spark, inputs_dir)
+    return spatial.port_areas(pipe.clean(), pipe.inputs.port_zones)
+
+
 # ---------------------------------------------------------------- weather
 def parse_weather_payloads(spark: SparkSession, inputs_dir: str) -> DataFrame:
     """The model's fields from every stored weather response, with usability."""
@@ -198,6 +215,11 @@ def port_weather_impact(spark: SparkSession, inputs_dir: str) -> DataFrame:
     return congestion.port_weather_impact(pipeline_for(spark, inputs_dir).features())
 
 
+def congestion_spillover(spark: SparkSession, inputs_dir: str) -> DataFrame:
+    """How closely dwell at one port follows dwell at another some hours earlier."""
+    return congestion.congestion_spillover(pipeline_for(spark, inputs_dir).features())
+
+
 # ---------------------------------------------------------------- graph
 def latest_port_state(spark: SparkSession, inputs_dir: str) -> DataFrame:
     """Each port's latest feature row with its relative load."""

@@ -610,7 +610,58 @@ reached AS (
     "SELECT source_port, port_id, sum(impact) AS impact, min(hops) AS hops FROM reached GROUP BY source_port, port_id",
 )
 
+_NM = """2 * 3440.065 * asin(least(1.0, sqrt(pow(sin(radians({b}.latitude - {a}.latitude) / 2), 2)
+  + cos(radians({a}.latitude)) * cos(radians({b}.latitude)) * pow(sin(radians({b}.longitude - {a}.longitude) / 2), 2))))"""
+_ON_GLOBE = "latitude BETWEEN -90 AND 90 AND longitude BETWEEN -180 AND 180"
+# With a plain "speed >= 1" DuckDB pushes the filter into the scan and then lets rows with a NaN speed pass as clean.
+CLOSE_ENCOUNTERS_SQL = _with(
+    *_UP_TO_CLEAN,
+    f"""
+moving AS (SELECT trim(vessel_id, ' ') AS vessel, * FROM clean WHERE abs(speed) >= 1 AND {_ON_GLOBE}),
+met AS (
+  SELECT a.vessel AS vessel_a, b.vessel AS vessel_b, a."timestamp" AS met_at, a.latitude, a.longitude, {_NM.format(a="a", b="b")} AS nm
+  FROM moving a JOIN moving b ON a.vessel < b.vessel
+    AND b."timestamp" BETWEEN a."timestamp" - INTERVAL 600 SECOND AND a."timestamp" + INTERVAL 600 SECOND
+)""",
+    """SELECT vessel_a, vessel_b, CAST(met_at AS DATE) AS day, nm AS distance_nm, met_at AS encountered_at, latitude, longitude
+FROM met WHERE nm <= 1
+QUALIFY row_number() OVER (PARTITION BY vessel_a, vessel_b, CAST(met_at AS DATE) ORDER BY nm, met_at, latitude, longitude) = 1""",
+)
+# Each busy cell's area is the smallest cell among all that it reaches.
+DISCOVER_PORT_AREAS_SQL = _with(
+    *_UP_TO_CLEAN,
+    f"""
+stops AS (
+  SELECT *, CAST(floor(10 * latitude) AS INT) AS i, CAST(floor(10 * longitude) AS INT) AS j FROM clean WHERE speed < 1 AND {_ON_GLOBE}
+),
+busy AS (SELECT i, j FROM stops GROUP BY i, j HAVING count(DISTINCT vessel_id) >= 3),
+reached AS (
+  SELECT i, j, i AS to_i, j AS to_j FROM busy
+  UNION SELECT r.i, r.j, b.i, b.j FROM reached r JOIN busy b ON abs(b.i - to_i) <= 1 AND abs(b.j - to_j) <= 1
+),
+area AS (SELECT i, j, min((to_i, to_j)) AS first FROM reached GROUP BY i, j),
+extent AS (
+  SELECT first[1] AS cell_lat, first[2] AS cell_lon, count(DISTINCT (i, j)) AS cells, count(*) AS pings, count(DISTINCT vessel_id) AS vessels,
+    min(latitude) AS lat_min, max(latitude) AS lat_max, min(longitude) AS lon_min, max(longitude) AS lon_max
+  FROM stops JOIN area USING (i, j) GROUP BY first
+),
+middle AS (SELECT *, (lat_min + lat_max) / 2 AS latitude, (lon_min + lon_max) / 2 AS longitude FROM extent)""",
+    f"""SELECT cell_lat, cell_lon, cells, pings, vessels, lat_min, lat_max, lon_min, lon_max,
+  (SELECT port_id FROM port_zones p ORDER BY {_NM.format(a="m", b="p")}, port_id LIMIT 1) AS nearest_port FROM middle m""",
+).replace("WITH", "WITH RECURSIVE", 1)
+CONGESTION_SPILLOVER_SQL = _with(
+    *_UP_TO_FEATURES,
+    """SELECT a.port_id AS from_port, b.port_id AS to_port, CAST(date_diff('hour', a."time", b."time") AS INT) AS lag_hours, count(*) AS hours,
+  CASE WHEN count(*) >= 24 AND min(a.avg_dwell) < max(a.avg_dwell) AND min(b.avg_dwell) < max(b.avg_dwell)
+       THEN corr(a.avg_dwell, b.avg_dwell) END AS correlation
+FROM features a JOIN features b ON a.port_id <> b.port_id AND b."time" BETWEEN a."time" AND a."time" + INTERVAL 72 HOUR
+WHERE a.avg_dwell IS NOT NULL AND b.avg_dwell IS NOT NULL GROUP BY ALL""",
+)
+
 REFERENCE_SQL = {
+    "close_encounters": CLOSE_ENCOUNTERS_SQL,
+    "discover_port_areas": DISCOVER_PORT_AREAS_SQL,
+    "congestion_spillover": CONGESTION_SPILLOVER_SQL,
     "port_occupancy": PORT_OCCUPANCY_SQL,
     "voyage_delays": VOYAGE_DELAYS_SQL,
     "disruption_impact": DISRUPTION_IMPACT_SQL,

@@ -35,7 +35,7 @@ from pyspark.sql import functions as F
 
 from berthwise.llm.byte_hash import mixed, prefix_sums, stretch_hashes
 from berthwise.llm.components import smallest_reachable
-from berthwise.llm.tables import stored
+from berthwise.llm.tables import maybe_among, stored
 
 SKETCH = 32
 #: Fills the sketches of small sets.
@@ -223,7 +223,8 @@ def near_duplicate_groups(
         for frame in frames:
             yield pd.DataFrame({"id": frame["id"], "shingles": [shingle_set(t, words).tobytes() for t in frame["text"]]})
 
-    needed = texts.join(groups.select("id").distinct(), "id").dropDuplicates(["id"])
+    candidates = groups.select("id").distinct()
+    needed = maybe_among(texts, candidates, "id").join(candidates, "id").dropDuplicates(["id"])
     sets = stored(needed.mapInPandas(full_sets, "id long, shingles binary"), "shingle-sets")
     members = dealt.join(sets, "id")
 

@@ -5,7 +5,7 @@ threshold, and grouped if links connect them.
 
 * Documents with equal sets form a class; one of each goes on.
 * A sketch holds a set's ``SKETCH`` smallest hashes. Linked sets share at least
-  ``least_shared`` of them (but for a chance of about one in a million), so each
+  ``least_shared`` of them (but for a chance of a few in a million), so each
   document is listed only under so many of its rarest retained values that two
   linked ones must meet in a list. Documents whose values are too rarely found
   elsewhere can't be linked and leave.

@@ -15,7 +15,7 @@ from berthwise.llm.mixing import mixing_rates, quality_domains
 from berthwise.llm.near_duplicates import near_duplicate_groups
 from berthwise.llm.neighbour_graph import nearest
 from berthwise.llm.suffix_dedup import remove_repeats
-from berthwise.llm.tables import new_folder
+from berthwise.llm.tables import labelled_sample, new_folder
 from berthwise.llm.top_k import exact_top_k, whole_steps
 from berthwise.llm.toxicity import fit_toxicity_model, score_toxicity
 from berthwise.llm.warc import read_warc, write_warc
@@ -81,7 +81,7 @@ def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's chance of being toxic; one fold of five is held out from learning."""
     docs = table(spark, folder, "documents").select("doc_id", "text").withColumn("held_out", fold(F.col("doc_id"), 5) == 0)
     labels = table(spark, folder, "labels").select("doc_id", "toxic")
-    model = fit_toxicity_model(docs.where("not held_out").join(labels, "doc_id"))
+    model = fit_toxicity_model(labelled_sample(docs.where("not held_out"), labels, most=6_000))
     scored = score_toxicity(docs, model)
     return scored.select("doc_id", "held_out", "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
 

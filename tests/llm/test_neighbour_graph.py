@@ -1,8 +1,10 @@
 """Recall against brute force, and defined results on odd rows."""
 
 import numpy as np
+from pyspark.sql import functions as F
 
 from berthwise.llm.neighbour_graph import nearest
+from berthwise.llm.vectors import every_pair
 
 
 def test_recall_on_vectors_without_clusters(spark):
@@ -39,3 +41,11 @@ def test_equal_vectors_go_by_id(spark):
     for q in range(0, 1500, 150):
         mine = [r.vec_id for r in sorted(found, key=lambda r: r["rank"]) if r.query_id == q]
         assert mine == [i for i in range(0, 21, 3) if i != q][:5]
+
+
+def test_pairs_of_blocks_are_not_broadcast(spark):
+    # Each block of queries comes once for every block of candidates.
+    queries = spark.createDataFrame([([1], bytearray(8))], "ids array<long>, data binary")
+    pairs = every_pair(queries, spark.range(50).select(F.col("id").cast("int").alias("block")), 50)
+    assert "Broadcast" not in pairs._jdf.queryExecution().executedPlan().toString()
+    assert pairs.count() == 50

@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from berthwise.plans.incremental import upsert_features, upsert_weather_table
+from berthwise.plans.incremental import fold_reports, upsert_features, upsert_weather_table
 from berthwise.plans.store import TableStore
 from tests.worked_example import example_pipeline, raw_positions
 
@@ -80,3 +80,11 @@ def test_rebuild_keeps_weather_batches(built):
 def test_other_inputs_make_stages_stale(built):
     built.store.use_model("another model")
     assert not built.store.is_built("clean_positions")
+
+
+def test_tables_as_a_batch_left_them(spark, root, built, batch):
+    fold_reports(built, batch, "first")
+    then = sorted(map(str, built.store.read("feature_sums").collect()))
+    fold_reports(built, raw_positions(spark, [("v1", "03:00", 51.5, 0.1), ("v2", "03:00", 51.5, 0.1)]), "second")
+    assert sorted(map(str, built.store.read("feature_sums").collect())) != then
+    assert sorted(map(str, TableStore(spark, root, as_of="first").read("feature_sums").collect())) == then

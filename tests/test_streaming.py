@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import json
+import re
 
 from pyspark.sql import functions as F
 
@@ -130,3 +131,14 @@ def test_vessel_dwell_stream_follows_newest_seen_ping(spark, tmp_path):
     run().awaitTermination()
     got = {r["timestamp"].minute + 60 * r["timestamp"].hour: r["time_diff"] for r in spark.read.parquet(sink).collect()}
     assert got == {0: None, 60: 3600, 30: None, 90: 1800}
+
+
+def test_dwell_of_a_vessel_is_spread_over_tasks(spark):
+    # Made-up pings of one vessel; no step may need all of them in one group.
+    at = F.timestamp_seconds(F.col("id") * 600)
+    zoned = spark.range(1000).select(F.concat(F.lit("v"), F.signum(F.col("id") + 1).cast("int")).alias("vessel_id"), at.alias("timestamp"), F.date_trunc("hour", at).alias("time"), F.lit(0.5).alias("speed"), F.lit("A").alias("port_id"))
+    out = pstream.dwell_after(zoned, spark.createDataFrame([("v1", 1200)], "vessel_id string, newest long"))
+    plan = out._jdf.queryExecution().executedPlan().toString()
+    assert re.search(r"hashpartitioning\(vessel_id#\d+, time#", plan) and "InPandas" not in plan
+    gaps = [r["time_diff"] for r in out.orderBy("timestamp").collect()]
+    assert gaps == [None, None, 0] + [600] * 997

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from berthwise.llm.bpe import encode_text
+from berthwise.llm.bpe import with_token_ids
 from berthwise.llm.language_id import fit_language_model, identify_languages
 from berthwise.llm.mixing import mixing_rates, quality_domains
 from berthwise.llm.near_duplicates import near_duplicate_groups
@@ -71,8 +71,8 @@ def mix_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 def encode_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The token ids of each document."""
-    ids = encode_text(F.col("text"), word_vocabulary())
-    return docs.select("doc_id", "lang", "source", ids.alias("token_ids")).withColumn("n_tokens", F.size("token_ids"))
+    encoded = with_token_ids(docs.select("doc_id", "lang", "source", "text"), word_vocabulary())
+    return encoded.withColumn("n_tokens", F.size("token_ids"))
 
 
 STAGES = [

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from berthwise.llm import bpe as bpe_module
-from berthwise.llm.bpe import ForcedBoundaryBpe, decode_ids, encode_and_decode, encode_text, load_bpe
+from berthwise.llm.bpe import ForcedBoundaryBpe, decode_ids, encode_and_decode, encode_text, load_bpe, with_token_ids
 
 VOCABULARY = Path(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
 ODD_TEXTS = [
@@ -66,3 +66,11 @@ def test_few_and_short_pieces_are_kept(monkeypatch):
     for i in range(100):
         assert bpe.encode(f"{i}ab {long} {i}ab") == bpe.encode(f"{i}ab") + bpe.encode(long) + bpe.encode(f"{i}ab")
         assert all(len(k) <= 20 and long not in k for k in (bpe.kept, bpe.kept_words, bpe.kept_pieces))
+
+
+def test_ids_come_with_the_other_columns(spark):
+    texts = ["Berth 7 is free.", None, "", "x" * 300 + " é🚢"]
+    docs = spark.createDataFrame([(t, i, "mine") for i, t in enumerate(texts)], "text string, doc_id long, lang string")
+    vocabulary = VOCABULARY.read_text()
+    expected = docs.select("doc_id", "lang", encode_text(F.col("text"), vocabulary).alias("token_ids"))
+    assert sorted(with_token_ids(docs, vocabulary).collect()) == sorted(expected.collect())

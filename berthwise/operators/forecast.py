@@ -63,6 +63,8 @@ HABITS = {
 }
 #: Made-up departures to nowhere that each habit starts with, so that a few real ones don't count as a rule.
 UNKNOWN_DEPARTURES = 2
+#: Visits whose vessels' own habits one task looks up, about.
+VISITS_TOGETHER = 100_000
 
 
 def visits_in_context(visits: DataFrame) -> DataFrame:
@@ -79,6 +81,20 @@ def visits_in_context(visits: DataFrame) -> DataFrame:
     return out.withColumn("came_from", F.coalesce("came_from", F.lit("")))
 
 
+def habit_shares(contexts: DataFrame, learnt: DataFrame, habit: tuple[str, ...], tasks: int) -> DataFrame:
+    """How often vessels went on to each ``next_port`` from each of the ``contexts``, as far as ``habit`` tells them apart.
+
+    A vessel's own habits are as many as there are vessels, and so alike that they take little room when
+    shuffled: they are dealt out over ``tasks``, as by their size too many of them would end in one task.
+    """
+    if "vessel_id" in habit:
+        contexts, learnt = contexts.repartition(tasks, *habit), learnt.repartition(tasks, *habit)
+    counts = learnt.groupBy(*habit, "next_port").agg(F.sum("count").alias("n"))
+    totals = learnt.groupBy(*habit).agg(F.sum("count").alias("all"))
+    share = F.col("n") / (F.col("all") + UNKNOWN_DEPARTURES)
+    return contexts.join(totals, [*habit]).join(counts, [*habit]).select(*contexts.columns, "next_port", share.alias("share"))
+
+
 def next_port_prediction(visits: DataFrame, port_zones: DataFrame, since: dt.date) -> DataFrame:
     """For each visit that ends on ``since`` or later, the port that the vessel is expected to call at next, and the true one.
 
@@ -91,12 +107,10 @@ def next_port_prediction(visits: DataFrame, port_zones: DataFrame, since: dt.dat
     learnt = known.where(F.col("reached") < F.lit(since)).groupBy(*habit_columns, "next_port").count()
     asked = known.where(F.col("departure") >= F.lit(since))
     contexts = asked.select(*habit_columns).distinct()
+    tasks = max(visits.sparkSession.sparkContext.defaultParallelism, -(-visits.count() // VISITS_TOGETHER))
     votes = None
     for habit, weight in HABITS.items():
-        counts = learnt.groupBy(*habit, "next_port").agg(F.sum("count").alias("n"))
-        totals = learnt.groupBy(*habit).agg(F.sum("count").alias("all"))
-        share = weight * F.col("n") / (F.col("all") + UNKNOWN_DEPARTURES)
-        found = contexts.join(totals, [*habit]).join(counts, [*habit]).select(*habit_columns, "next_port", share.alias("share"))
+        found = habit_shares(contexts, learnt, habit, tasks).withColumn("share", weight * F.col("share"))
         votes = found if votes is None else votes.unionByName(found)
     # Rounded, so that the order of a sum decides no tie.
     sums = votes.groupBy(*habit_columns, "next_port").agg(F.round(-F.sum("share"), 12).alias("less"))

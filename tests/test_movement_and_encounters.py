@@ -5,7 +5,7 @@ from collections import Counter, defaultdict
 
 from pyspark.sql import functions as F
 
-from berthwise.operators.forecast import next_port_prediction
+from berthwise.operators.forecast import habit_shares, next_port_prediction
 from berthwise.operators.spatial import close_encounters, port_areas
 from berthwise.plans import queries
 from tests.conftest import data_dir
@@ -75,3 +75,12 @@ def test_next_port_without_any_past(spark):
     zones = spark.createDataFrame([("P1",), ("P3",), ("P2",)], "port_id string")
     r = next_port_prediction(visits, zones, dt.date(2025, 3, 24)).first()
     assert (r.predicted_port, r.actual_port) == ("P2", None)
+
+
+def test_vessels_habits_are_dealt_out_however_small_they_are(spark):
+    seen = spark.range(200).selectExpr("'v' || id % 100 as vessel_id", "'Q' || id % 2 as came_from", "'R' || id % 2 as port_id", "'P' || (3 + id div 100) as next_port", "id div 100 + 1 as count")
+    contexts = seen.select("vessel_id", "came_from", "port_id").distinct()
+    for habit in (("vessel_id", "port_id"), ("vessel_id", "came_from", "port_id")):
+        shares = habit_shares(contexts, seen, habit, tasks=20)
+        assert shares.rdd.getNumPartitions() == 20
+        assert Counter((r.next_port, round(r.share, 9)) for r in shares.collect()) == {("P3", 0.2): 100, ("P4", 0.4): 100}

@@ -42,3 +42,18 @@ def test_pieces_count_every_subword():
 def test_nothing_to_learn_from(spark):
     with pytest.raises(ValueError, match="no labelled text"):
         fit_language_model(spark.createDataFrame([("a", None), (None, "en")], "text string, lang string"))
+
+
+def test_only_the_model_reaches_the_driver(spark, monkeypatch):
+    docs = spark.createDataFrame([("the cat and the dog", "en"), ("le chat et le chien", "fr")] * 5, "text string, lang string")
+    received = []
+    # Whatever a job returns passes through one of these.
+    for name in ("collect", "toPandas"):
+        def spy(self, fetch=getattr(type(docs), name)):
+            rows = fetch(self)
+            received.append(len(rows))
+            return rows
+
+        monkeypatch.setattr(type(docs), name, spy)
+    model = fit_language_model(docs)
+    assert model.labels == ("en", "fr") and max(received) == 1

@@ -6,10 +6,11 @@ import uuid
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from berthwise.llm import near_duplicates
-from berthwise.llm.near_duplicates import near_duplicate_groups
+from berthwise.llm.near_duplicates import few_sets, near_duplicate_groups
 
 
 def shingles(text, words):
@@ -101,3 +102,12 @@ def test_odd_tables(spark):
     out = near_duplicate_groups(docs)
     assert sorted((r.doc_id or 0, r.component_id or 0, r.kept) for r in out.collect()) == [(0, 0, True), (4, 4, True), (4, 4, True), (5, 4, False), (6, 6, True)]
     assert near_duplicate_groups(docs.where("false")).count() == 0
+
+
+def test_long_texts_are_read_few_at_a_time():
+    texts = [f"{i} " * (1 << 19) for i in range(6)]
+    batch = pa.RecordBatch.from_pydict({"id": [2**53 + 1, None, 2, 3, 4, 5], "text": [t.encode() for t in texts]})
+    parts = list(few_sets(iter([batch]), 5))
+    assert [len(sets) for _, sets in parts] == [4, 2]
+    assert [i for ids, _ in parts for i in ids.to_pylist()] == batch.column("id").to_pylist()
+    assert [len(s) for _, sets in parts for s in sets] == [1] * 6

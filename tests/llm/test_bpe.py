@@ -4,6 +4,7 @@ import os
 import random
 from pathlib import Path
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -74,3 +75,15 @@ def test_ids_come_with_the_other_columns(spark):
     vocabulary = VOCABULARY.read_text()
     expected = docs.select("doc_id", "lang", encode_text(F.col("text"), vocabulary).alias("token_ids"))
     assert sorted(with_token_ids(docs, vocabulary).collect()) == sorted(expected.collect())
+
+
+def test_plain_words_of_many_texts_are_merged_together(library, monkeypatch):
+    monkeypatch.setattr(bpe_module, "MERGED_WORDS", 7)
+    bpe = ForcedBoundaryBpe(VOCABULARY.read_text())
+    rng = random.Random(8)
+    words = ["".join(rng.choices("aabcdehilnorstuÉéßü", k=rng.randint(1, 24))) for _ in range(2000)]
+    texts = [None, "", *(" ".join(words[i : i + 20]).title() for i in range(0, 2000, 20))]
+    lists = bpe.encode_texts(pa.array(texts, pa.string()))
+    assert lists.to_pylist() == [library.encode(t or "", add_special_tokens=False).ids for t in texts]
+    assert bpe.decode_lists(lists).to_pylist() == [library.decode(x, skip_special_tokens=False) for x in lists.to_pylist()]
+    assert not bpe.kept_words
